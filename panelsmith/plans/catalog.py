@@ -1,0 +1,37 @@
+"""Index of the jobs by name with the key columns of their results."""
+
+from __future__ import annotations
+
+from panelsmith.plans import prep, residuals
+
+JOBS = {
+    "price_ingest": prep.price_ingest,
+    "market_index_returns": prep.market_index_returns,
+    "trading_calendar": prep.trading_calendar,
+    "business_day_offset": prep.business_day_offset,
+    "daily_returns": prep.daily_returns,
+    "liquidity_screen": prep.liquidity_screen,
+    "resample_ffill": prep.resample_ffill,
+    "unpivot_panel": prep.unpivot_panel,
+    "pivot_panel": prep.pivot_panel,
+    "lookback_windows": residuals.lookback_windows,
+    "market_model": residuals.market_model,
+    "in_sample_residuals": residuals.in_sample_residuals,
+    "out_of_sample_residuals": residuals.out_of_sample_residuals,
+}
+
+KEYS = {
+    "price_ingest": ["ticker", "date"],
+    "market_index_returns": ["date"],
+    "trading_calendar": ["date"],
+    "business_day_offset": ["date"],
+    "daily_returns": ["ticker", "date"],
+    "liquidity_screen": ["ticker", "date"],
+    "resample_ffill": ["ticker", "week_end"],
+    "unpivot_panel": ["ticker", "date", "field"],
+    "pivot_panel": ["date"],
+    "lookback_windows": ["as_of", "ticker"],
+    "market_model": ["as_of", "ticker"],
+    "in_sample_residuals": ["as_of", "date", "ticker"],
+    "out_of_sample_residuals": ["date", "ticker"],
+}
