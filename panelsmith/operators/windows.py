@@ -32,17 +32,19 @@ def window_market(wmap: DataFrame, market: DataFrame) -> DataFrame:
 
 
 def window_rows(panel: DataFrame, market: DataFrame, lookback: int = 60,
-                calendar: DataFrame | None = None, as_of_filter=None) -> DataFrame:
+                calendar: DataFrame | None = None, as_of_dates: DataFrame | None = None) -> DataFrame:
     """One row per (as_of, date, ticker) of every complete window.
 
     Columns: as_of, date, ticker, idx, n_dates, window_start, close, x, y, raw.
-    ``as_of_filter`` optionally restricts the as-of dates (a Column over as_of).
+    ``as_of_dates`` (a frame with an ``as_of`` column) restricts the windows
+    built; the restriction is applied to the small window map, before the
+    panel is touched.
     """
     if calendar is None:
         calendar = trading_calendar(panel)
     wmap = window_map(calendar, lookback)
-    if as_of_filter is not None:
-        wmap = wmap.filter(as_of_filter)
+    if as_of_dates is not None:
+        wmap = wmap.join(as_of_dates.select("as_of").distinct(), "as_of", "left_semi")
     wmap = window_market(wmap, market)
     rets = panel_returns(panel, calendar)
     rows = rets.join(F.broadcast(wmap), "date").repartition("as_of")

@@ -35,3 +35,61 @@ KEYS = {
     "in_sample_residuals": ["as_of", "date", "ticker"],
     "out_of_sample_residuals": ["date", "ticker"],
 }
+
+from panelsmith.plans import clusters, residual_panel
+
+JOBS.update({
+    "correlation_matrix": clusters.correlation_matrix,
+    "sampled_correlations": clusters.sampled_correlations,
+    "signed_adjacency": clusters.signed_adjacency,
+    "sponge_clusters": clusters.sponge_clusters,
+    "sponge_sym_clusters": clusters.sponge_sym_clusters,
+    "period_clusters": clusters.period_clusters,
+    "cluster_stability": clusters.cluster_stability,
+    "marchenko_pastur_k": clusters.marchenko_pastur_k,
+    "explained_variance_k": clusters.explained_variance_k,
+    "pca_loadings": clusters.pca_loadings,
+    "silhouette": clusters.silhouette,
+    "cluster_sorted_correlation": clusters.cluster_sorted_correlation,
+    "ticker_distance_export": clusters.ticker_distance_export,
+    "labelled_distances": clusters.labelled_distances,
+    "residual_panel_build": residual_panel.residual_panel_build,
+})
+KEYS.update({
+    "correlation_matrix": ["as_of", "source", "target"],
+    "sampled_correlations": ["draw", "as_of", "source", "target"],
+    "signed_adjacency": ["as_of", "source", "target"],
+    "sponge_clusters": ["as_of", "ticker"],
+    "sponge_sym_clusters": ["draw", "as_of", "source", "target"],
+    "period_clusters": ["ticker"],
+    "cluster_stability": ["cluster"],
+    "marchenko_pastur_k": ["as_of"],
+    "explained_variance_k": ["as_of"],
+    "pca_loadings": ["as_of", "ticker"],
+    "silhouette": ["as_of"],
+    "cluster_sorted_correlation": ["as_of", "row_pos", "col_pos"],
+    "ticker_distance_export": ["source", "target"],
+    "labelled_distances": ["source", "target"],
+    "residual_panel_build": ["date", "ticker"],
+})
+
+from panelsmith.plans import features
+
+JOBS.update({
+    "cluster_returns": features.cluster_returns,
+    "cluster_index": features.cluster_index,
+    "ewm_volatility": features.ewm_volatility,
+    "trailing_returns": features.trailing_returns,
+    "risk_adjusted_momentum": features.risk_adjusted_momentum,
+    "macd": features.macd,
+    "rolling_skew": features.rolling_skew,
+    "rolling_kurtosis": features.rolling_kurtosis,
+    "forward_target": features.forward_target,
+    "describe_target": features.describe_target,
+    "approx_describe_target": features.approx_describe_target,
+    "feature_panel_build": features.feature_panel_build,
+})
+KEYS.update({k: ["date", "cluster"] for k in [
+    "cluster_returns", "cluster_index", "ewm_volatility", "trailing_returns", "risk_adjusted_momentum",
+    "macd", "rolling_skew", "rolling_kurtosis", "forward_target", "feature_panel_build"]})
+KEYS.update({"describe_target": ["stage"], "approx_describe_target": ["stage"]})

@@ -55,3 +55,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, name)
+
+
+def ship_code() -> None:
+    """Let Python workers run this package's kernels without installing it:
+    functions from ``panelsmith`` are pickled by value into each task."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    root = sys.modules["panelsmith"]
+    try:
+        cloudpickle.register_pickle_by_value(root)
+    except ValueError:
+        pass
