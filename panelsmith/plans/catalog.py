@@ -93,3 +93,117 @@ KEYS.update({k: ["date", "cluster"] for k in [
     "cluster_returns", "cluster_index", "ewm_volatility", "trailing_returns", "risk_adjusted_momentum",
     "macd", "rolling_skew", "rolling_kurtosis", "forward_target", "feature_panel_build"]})
 KEYS.update({"describe_target": ["stage"], "approx_describe_target": ["stage"]})
+
+from panelsmith.plans import backtest
+
+JOBS.update({
+    "quantile_buckets": backtest.quantile_buckets,
+    "approx_quantile_buckets": backtest.approx_quantile_buckets,
+    "quantile_returns": backtest.quantile_returns,
+    "equity_curves": backtest.equity_curves,
+    "performance_report": backtest.performance_report,
+    "market_benchmark": backtest.market_benchmark,
+    "prediction_histogram": backtest.prediction_histogram,
+    "select_series": backtest.select_series,
+    "cluster_risk_report": backtest.cluster_risk_report,
+})
+KEYS.update({
+    "quantile_buckets": ["model", "date", "cluster"],
+    "approx_quantile_buckets": ["model", "date", "cluster"],
+    "quantile_returns": ["strategy", "date"],
+    "equity_curves": ["strategy", "date"],
+    "performance_report": ["strategy"],
+    "market_benchmark": ["date"],
+    "prediction_histogram": ["model", "bin"],
+    "select_series": ["strategy", "date"],
+    "cluster_risk_report": ["cluster"],
+})
+
+from panelsmith.plans import graphs
+
+JOBS.update({
+    "membership_sets": graphs.membership_sets,
+    "cluster_turnover": graphs.cluster_turnover,
+    "membership_changes": graphs.membership_changes,
+    "even_date_ranges": graphs.even_date_ranges,
+    "range_key_parse": graphs.range_key_parse,
+    "snap_range_dates": graphs.snap_range_dates,
+    "assign_ranges": graphs.assign_ranges,
+    "list_ranges": graphs.list_ranges,
+    "range_catalog_append": graphs.range_catalog_append,
+    "cluster_correlation": graphs.cluster_correlation,
+    "minimum_spanning_tree": graphs.minimum_spanning_tree,
+    "graph_snapshots": graphs.graph_snapshots,
+    "graph_json_export": graphs.graph_json_export,
+    "cluster_drilldown": graphs.cluster_drilldown,
+})
+KEYS.update({
+    "membership_sets": ["date", "cluster"],
+    "cluster_turnover": ["date", "cluster"],
+    "membership_changes": ["cluster"],
+    "even_date_ranges": ["i"],
+    "range_key_parse": ["date_range"],
+    "snap_range_dates": ["date_range"],
+    "assign_ranges": ["date_range", "date"],
+    "list_ranges": ["date_range"],
+    "range_catalog_append": ["date_range"],
+    "cluster_correlation": ["date_range", "source", "target"],
+    "minimum_spanning_tree": ["date_range", "source", "target"],
+    "graph_snapshots": ["date_range", "source", "target"],
+    "graph_json_export": ["date_range"],
+    "cluster_drilldown": ["ticker"],
+})
+
+from panelsmith.plans import forecast
+
+JOBS.update({
+    "model_matrix": forecast.model_matrix,
+    "expanding_folds": forecast.expanding_folds,
+    "fold_assignment": forecast.fold_assignment,
+    "train_validation_split": forecast.train_validation_split,
+    "robust_scale": forecast.robust_scale,
+    "pca_reduce": forecast.pca_reduce,
+    "elastic_net_forecast": forecast.elastic_net_forecast,
+    "elastic_net_pca_forecast": forecast.elastic_net_pca_forecast,
+    "random_forest_forecast": forecast.random_forest_forecast,
+    "importance_selection": forecast.importance_selection,
+    "random_forest_selected_forecast": forecast.random_forest_selected_forecast,
+    "parameter_candidates": forecast.parameter_candidates,
+    "forecast_mse": forecast.forecast_mse,
+    "walk_forward": forecast.walk_forward,
+    "cv_summary": forecast.cv_summary,
+    "forecast_backtest": forecast.forecast_backtest,
+})
+KEYS.update({
+    "model_matrix": ["date", "cluster"],
+    "expanding_folds": ["fold"],
+    "fold_assignment": ["fold", "date", "cluster"],
+    "train_validation_split": ["fold", "date", "cluster"],
+    "robust_scale": ["fold", "date", "cluster", "feature"],
+    "pca_reduce": ["fold", "date", "cluster"],
+    "elastic_net_forecast": ["fold", "date", "cluster"],
+    "elastic_net_pca_forecast": ["fold", "date", "cluster"],
+    "random_forest_forecast": ["fold", "date", "cluster"],
+    "importance_selection": ["fold", "feature"],
+    "random_forest_selected_forecast": ["fold", "date", "cluster"],
+    "parameter_candidates": ["fold", "family", "candidate"],
+    "forecast_mse": ["fold"],
+    "walk_forward": ["model", "fold", "date", "cluster"],
+    "cv_summary": ["model"],
+    "forecast_backtest": ["strategy"],
+})
+
+from panelsmith.plans import streams
+
+JOBS.update({
+    "price_upsert_merge": streams.price_upsert_merge,
+    "price_stream_ingest": streams.price_stream_ingest,
+    "late_restatement_monitor": streams.late_restatement_monitor,
+    "incremental_residuals": streams.incremental_residuals,
+})
+KEYS.update({
+    "price_upsert_merge": ["ticker", "date"],
+    "price_stream_ingest": ["ticker", "date"],
+    "late_restatement_monitor": ["delivery_day"],
+    "incremental_residuals": ["date", "ticker"],
+})
