@@ -233,3 +233,76 @@ def silhouette(points: np.ndarray, groups: np.ndarray) -> float | None:
         m = max(a, b)
         scores[i] = 0.0 if m == 0 else (b - a) / m
     return float(scores.mean())
+
+
+# ---------------------------------------------------------------- density clustering
+
+def optics_order(points: np.ndarray, min_samples: int, max_eps: float):
+    """OPTICS (Ankerst et al., SIGMOD 1999): the visiting order and each
+    point's reachability distance (inf when unreachable within ``max_eps``)."""
+    n = len(points)
+    d = pairwise_distances(points)
+    k = min(min_samples, n) - 1
+    core = np.sort(d, axis=1)[:, k] if n else np.array([])
+    core = np.where(core <= max_eps, core, np.inf)
+    reach = np.full(n, np.inf)
+    done = np.zeros(n, dtype=bool)
+    order = []
+    for start in range(n):
+        if done[start]:
+            continue
+        seeds = {start: np.inf}
+        while seeds:
+            p = min(seeds, key=lambda i: (seeds[i], i))
+            seeds.pop(p)
+            done[p] = True
+            order.append(p)
+            if np.isfinite(core[p]):
+                near = np.flatnonzero((d[p] <= max_eps) & ~done)
+                new_r = np.maximum(core[p], d[p, near])
+                for q, r in zip(near, new_r):
+                    if r < reach[q]:
+                        reach[q] = r
+                        seeds[q] = r
+    return np.array(order, dtype=int), reach, core
+
+
+def optics_labels(points: np.ndarray, min_samples: int, max_eps: float) -> np.ndarray:
+    """Cluster labels from the OPTICS ordering, noise -1: a new cluster starts
+    at a core point that is unreachable from its predecessors, and points
+    reachable within ``max_eps`` join the current cluster."""
+    order, reach, core = optics_order(points, min_samples, max_eps)
+    labels = np.full(len(points), -1, dtype=int)
+    current = -1
+    for p in order:
+        if not np.isfinite(reach[p]):
+            if np.isfinite(core[p]):
+                current += 1
+                labels[p] = current
+        else:
+            labels[p] = current
+    return labels
+
+
+def silhouette_all(points: np.ndarray, labels: np.ndarray) -> float | None:
+    """Mean silhouette with noise (-1) counted as one more cluster."""
+    return silhouette(points, labels)
+
+
+def optics_search(points: np.ndarray, min_samples_grid=range(2, 10), eps_grid=(0.5, 1.0, 1.5)):
+    """Best (min_samples, max_eps, score, labels) by silhouette over the grid;
+    the first best with two or more labels wins, else the defaults
+    min_samples=5, max_eps=inf."""
+    best = None
+    for ms in min_samples_grid:
+        for eps in eps_grid:
+            lab = optics_labels(points, ms, eps)
+            if len(np.unique(lab)) < 2:
+                continue
+            s = silhouette_all(points, lab)
+            if s is not None and (best is None or s > best[2]):
+                best = (ms, eps, s, lab)
+    if best is None:
+        lab = optics_labels(points, 5, np.inf)
+        best = (5, float("inf"), silhouette_all(points, lab), lab)
+    return best

@@ -23,6 +23,7 @@ def pooled_index(df: DataFrame, date_col: str = "date", tie_col: str = "cluster"
     then each row adds its rank within its date: no window ever spans more
     than the calendar, and the rows themselves stay partitioned by date.
     """
+    df = materialize(df)
     counts = df.groupBy(date_col).agg(F.count("*").alias("_c"))
     before = counts.select(date_col, (F.sum("_c").over(
         Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
@@ -32,6 +33,16 @@ def pooled_index(df: DataFrame, date_col: str = "date", tie_col: str = "cluster"
               .drop("_before"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a series that is read more than once below (block
+    totals and the rows themselves) with a reliable checkpoint in the shared
+    ``spark.checkpoint.dir``; series here are calendar-sized."""
+    from panelsmith.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def series_index(df: DataFrame, keys: list[str], order: str = "date", out: str = "i") -> DataFrame:
     """Dense 0-based row number per series key in ``order``."""
     return df.withColumn(out, (F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1).cast("long"))
@@ -63,6 +74,7 @@ def ewm_sums_multi(df: DataFrame, keys: list[str], specs: list[tuple[str, float,
     block layout, one running window and one carry join.
     """
     B = min(_block_size(float(d)) for _, d, _ in specs)
+    df = materialize(df)
     x = df.withColumn("_blk", (F.col(idx) / B).cast("long")).withColumn("_k", (F.col(idx) % B).cast("int"))
     run = Window.partitionBy(*keys, "_blk").orderBy(idx).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = []

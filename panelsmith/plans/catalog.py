@@ -207,3 +207,6 @@ KEYS.update({
     "late_restatement_monitor": ["delivery_day"],
     "incremental_residuals": ["date", "ticker"],
 })
+
+JOBS.update({"optics_clusters": clusters.optics_clusters, "optics_search": clusters.optics_search})
+KEYS.update({"optics_clusters": ["as_of", "ticker"], "optics_search": ["as_of"]})

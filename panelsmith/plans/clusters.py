@@ -197,3 +197,15 @@ def labelled_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{checkpoint_root(spark)}/labelled_distances/{os.path.basename(path)}"
     labelled.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def optics_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    o = clustering.optics_clusters(_in_sample(spark, data_dir), ["as_of"])
+    return o.select("as_of", "ticker", "cluster")
+
+
+def optics_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    o = clustering.optics_clusters(_in_sample(spark, data_dir), ["as_of"])
+    return o.groupBy("as_of").agg(F.first("min_samples").alias("min_samples"), F.first("max_eps").alias("max_eps"),
+                                  F.first("score").alias("score"),
+                                  F.countDistinct("cluster").cast("int").alias("n_labels"))

@@ -60,22 +60,17 @@ def usable_panel(curated: DataFrame) -> DataFrame:
     return curated.filter(F.coalesce(F.col("in_universe"), F.lit(False)) & valid_price("close"))
 
 
-def split_feed(prices: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined) from one aggregation over the feed.
-
-    A (ticker, date) is quarantined with reason ``unknown_ticker`` when its
-    symbol is not in the security master, or ``missing_close`` when the newest
-    version's close is NULL, NaN or <= 0; every other key is clean."""
+def split_feed(prices: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Every (ticker, date) of the feed, newest version, with ``reason``:
+    NULL for a clean key, ``unknown_ticker`` when the symbol is not in the
+    security master, ``missing_close`` when the newest close is NULL, NaN or
+    <= 0.  One aggregation over the feed."""
     known = tickers.select("ticker").distinct().withColumn("_known", F.lit(True))
     marked = prices.join(known, "ticker", "left")
     newest = latest_versions_marked(marked)
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_ticker"))
                .when(~valid_price("close"), F.lit("missing_close")))
-    tagged = newest.withColumn("reason", reason)
-    clean = tagged.filter(F.col("reason").isNull()).select(*CURATED_COLUMNS)
-    bad = tagged.filter(F.col("reason").isNotNull()).select(
-        "ticker", "date", "close", "lastupdated", "versions", "reason")
-    return clean, bad
+    return newest.withColumn("reason", reason).select(*CURATED_COLUMNS, "reason")
 
 
 def latest_versions_marked(marked: DataFrame) -> DataFrame:
