@@ -93,7 +93,8 @@ def parse_range_key(key) -> Column:
     end_txt = F.substring(key, 13, 8)
     start = F.try_to_date(start_txt, "yyyyMMdd")
     end = F.try_to_date(end_txt, "yyyyMMdd")
-    # try_to_date is lenient about nothing here; re-format to reject rollovers.
-    start = F.when(ok & (F.date_format(start, "yyyyMMdd") == start_txt), start)
-    end = F.when(ok & (F.date_format(end, "yyyyMMdd") == end_txt), end)
-    return F.struct(start.alias("start"), end.alias("end"))
+    # Re-formatting rejects anything that did not parse to the same day.
+    valid = (ok & (F.date_format(start, "yyyyMMdd") == start_txt)
+             & (F.date_format(end, "yyyyMMdd") == end_txt))
+    valid = F.coalesce(valid, F.lit(False))
+    return F.struct(F.when(valid, start).alias("start"), F.when(valid, end).alias("end"))
