@@ -210,3 +210,6 @@ KEYS.update({
 
 JOBS.update({"optics_clusters": clusters.optics_clusters, "optics_search": clusters.optics_search})
 KEYS.update({"optics_clusters": ["as_of", "ticker"], "optics_search": ["as_of"]})
+
+JOBS.update({"signed_cluster_features": features.signed_cluster_features})
+KEYS.update({"signed_cluster_features": ["date", "cluster"]})

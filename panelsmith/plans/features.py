@@ -117,3 +117,11 @@ def features_from_panel(residual_panel: DataFrame) -> DataFrame:
     raw_return): the clusters are the panel's own labels."""
     rets = residual_panel.select("ticker", "date", "cluster", F.col("raw_return").alias("simple_return"))
     return feat.feature_panel(feat.cluster_returns(rets, None))
+
+
+def signed_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature panel over the signed-correlation clusters: the stored
+    residual panel's own SPONGE labels group the tickers' raw returns."""
+    from panelsmith.plans.residual_panel import residual_panel_build
+
+    return features_from_panel(residual_panel_build(spark, data_dir))
