@@ -81,6 +81,15 @@ def market_model(panel: DataFrame, market: DataFrame, lookback: int = 60) -> Dat
     return mm.select("as_of", "ticker", "alpha", "beta", "n_obs")
 
 
+def residuals_from_model(mm: DataFrame) -> DataFrame:
+    """(date, ticker, residual_return, raw_return) from fitted window models."""
+    return mm.select(
+        F.col("as_of").alias("date"), "ticker",
+        (F.col("y_t") - F.col("alpha") - F.col("beta") * F.col("x_t")).alias("residual_return"),
+        F.col("raw_t").alias("raw_return"),
+    )
+
+
 def out_of_sample_residuals(panel: DataFrame, market: DataFrame, lookback: int = 60,
                             rows: DataFrame | None = None) -> DataFrame:
     """(date, ticker, residual_return, raw_return): the as-of day's residual

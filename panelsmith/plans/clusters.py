@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelsmith.operators import clustering, correlation, windows
+from panelsmith.operators import blocks, clustering, correlation, sliding, window_fns, windows
 from panelsmith.operators.calendar import trading_calendar
 from panelsmith.operators.returns import panel_returns
 from panelsmith.plans import inputs, store
@@ -26,6 +26,18 @@ def _panel(spark, data_dir):
     return inputs.usable(spark, data_dir), inputs.market(spark, data_dir)
 
 
+def run_on_windows(spark: SparkSession, data_dir: str, window_fn, as_of_dates: DataFrame | None = None,
+                   groups: bool = False) -> DataFrame:
+    """Apply a per-window function to every as-of window (or those given),
+    fed by blocks of consecutive as-of dates."""
+    panel, market = _panel(spark, data_dir)
+    model = sliding.sliding_market_model(panel, market, LOOKBACK)
+    extra = inputs.sector_groups(spark, data_dir) if groups else None
+    rows, m = blocks.window_blocks(panel, market, model, LOOKBACK, as_of_dates=as_of_dates, extra=extra)
+    fn, schema = window_fn
+    return blocks.run_windows(rows, m, fn, schema, LOOKBACK)
+
+
 def _in_sample(spark: SparkSession, data_dir: str, as_of_dates: DataFrame | None = None) -> DataFrame:
     panel, market = _panel(spark, data_dir)
     rows = windows.window_rows(panel, market, LOOKBACK, as_of_dates=as_of_dates)
@@ -61,7 +73,7 @@ def _sampled_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.correlation_pairs(_in_sample(spark, data_dir), ["as_of"])
+    return run_on_windows(spark, data_dir, window_fns.pairs())
 
 
 def sampled_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +82,11 @@ def sampled_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signed_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = correlation.correlation_pairs(_in_sample(spark, data_dir), ["as_of"], diagonal=True)
-    return correlation.signed_adjacency(pairs)
+    return correlation.signed_adjacency(run_on_windows(spark, data_dir, window_fns.pairs(diagonal=True)))
 
 
 def sponge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.sponge_clusters(_in_sample(spark, data_dir), ["as_of"], k=K)
+    return run_on_windows(spark, data_dir, window_fns.sponge(K))
 
 
 def sponge_sym_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +130,7 @@ def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     as-of dates.  Labels are not matched, so relabelling counts as turnover."""
     asof = as_of_calendar(spark, data_dir)
     last_two = asof.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("as_of")))).filter("_r <= 2")
-    labels = clustering.sponge_clusters(_in_sample(spark, data_dir, last_two), ["as_of"], k=K)
+    labels = run_on_windows(spark, data_dir, window_fns.sponge(K), as_of_dates=last_two)
     tagged = labels.join(last_two.select("as_of", "_r"), "as_of")
     sets = tagged.groupBy("cluster").agg(
         F.array_sort(F.collect_set(F.when(F.col("_r") == 2, F.col("ticker")))).alias("a"),
@@ -129,27 +140,25 @@ def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marchenko_pastur_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = clustering.spectrum_counts(_in_sample(spark, data_dir), ["as_of"])
+    s = run_on_windows(spark, data_dir, window_fns.spectrum())
     return s.select("as_of", "n_tickers", "n_returns", F.col("mp_k").alias("k"))
 
 
 def explained_variance_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = clustering.spectrum_counts(_in_sample(spark, data_dir), ["as_of"])
+    s = run_on_windows(spark, data_dir, window_fns.spectrum())
     return s.select("as_of", F.col("ev_k").alias("k"), F.col("ev_share").alias("share"))
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.pca_loadings(_in_sample(spark, data_dir), ["as_of"])
+    return run_on_windows(spark, data_dir, window_fns.loadings())
 
 
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    groups = inputs.sector_groups(spark, data_dir)
-    return clustering.silhouette_scores(_in_sample(spark, data_dir), groups, ["as_of"])
+    return run_on_windows(spark, data_dir, window_fns.silhouette(), groups=True)
 
 
 def cluster_sorted_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    groups = inputs.sector_groups(spark, data_dir)
-    return correlation.group_sorted_matrix(_in_sample(spark, data_dir), groups, ["as_of"])
+    return run_on_windows(spark, data_dir, window_fns.group_sorted(), groups=True)
 
 
 def _latest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +169,7 @@ def _latest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """(source, target, distance) of the latest window, both directions and
     the diagonal: sqrt(2(1 - c)) of the residual correlation."""
-    resid = _in_sample(spark, data_dir, _latest_as_of(spark, data_dir))
-    pairs = correlation.correlation_pairs(resid, ["as_of"], diagonal=True)
+    pairs = run_on_windows(spark, data_dir, window_fns.pairs(diagonal=True), as_of_dates=_latest_as_of(spark, data_dir))
     return correlation.distance_edges(pairs)
 
 
@@ -200,12 +208,12 @@ def labelled_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optics_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    o = clustering.optics_clusters(_in_sample(spark, data_dir), ["as_of"])
+    o = run_on_windows(spark, data_dir, window_fns.optics())
     return o.select("as_of", "ticker", "cluster")
 
 
 def optics_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    o = clustering.optics_clusters(_in_sample(spark, data_dir), ["as_of"])
+    o = run_on_windows(spark, data_dir, window_fns.optics())
     return o.groupBy("as_of").agg(F.first("min_samples").alias("min_samples"), F.first("max_eps").alias("max_eps"),
                                   F.first("score").alias("score"),
                                   F.countDistinct("cluster").cast("int").alias("n_labels"))

@@ -103,6 +103,8 @@ def forecast_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- walk-forward search
 
+PREDICTION_SCHEMA = ("model string, fold int, date date, cluster int, prediction double, "
+                     "target double, val_mse double")
 FAMILY = {"eNet": "elastic_net", "eNetPCA": "elastic_net", "RF": "forest", "RF_FS": "forest"}
 
 
@@ -162,10 +164,13 @@ def walk_forward_run(spark: SparkSession, data_dir: str, models: list[str] | Non
             p = _fit_predict(model, best[1], full, test).withColumn("model", F.lit(model))
             preds.append(p.withColumn("val_mse", F.lit(best[0])))
     log = spark.createDataFrame(logs, "model string, split int, candidate int, score double, params map<string,string>")
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
-    out = out.select("model", "fold", "date", "cluster", "prediction", "target", "val_mse")
+    if not preds:
+        out = spark.createDataFrame([], PREDICTION_SCHEMA)
+    else:
+        out = preds[0]
+        for p in preds[1:]:
+            out = out.unionByName(p)
+        out = out.select("model", "fold", "date", "cluster", "prediction", "target", "val_mse")
     if out_dir:
         out.write.mode("overwrite").parquet(f"{out_dir}/predictions")
         log.write.mode("overwrite").parquet(f"{out_dir}/tuning_log")

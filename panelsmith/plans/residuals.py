@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.operators import windows
+from panelsmith.operators import sliding, windows
 from panelsmith.plans import inputs
 
 LOOKBACK = 60
@@ -20,9 +20,12 @@ def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.filter(F.col("idx") == 0).select("as_of", "ticker", "window_start", "n_dates")
 
 
+def sliding_model(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
+    return sliding.sliding_market_model(inputs.usable(spark, data_dir), inputs.market(spark, data_dir), lookback)
+
+
 def market_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    mm = windows.market_model_from_rows(window_rows(spark, data_dir))
-    return mm.select("as_of", "ticker", "alpha", "beta", "n_obs")
+    return sliding_model(spark, data_dir).select("as_of", "ticker", "alpha", "beta", "n_obs")
 
 
 def in_sample_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,4 +33,4 @@ def in_sample_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_sample_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.out_of_sample_residuals(None, None, rows=window_rows(spark, data_dir))
+    return windows.residuals_from_model(sliding_model(spark, data_dir))
