@@ -16,7 +16,10 @@ def curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_panel(curated(spark, data_dir))
+    """Usable rows (in universe, valid close) with only the columns the
+    window jobs read, so the scan prunes the rest."""
+    p = tables.prices(spark, data_dir).select("ticker", "date", "close", "in_universe", "lastupdated")
+    return usable_panel(curated_panel(p, tables.tickers(spark, data_dir)))
 
 
 def in_universe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,20 +29,24 @@ def latest_versions(prices: DataFrame) -> DataFrame:
     """Per (ticker, date) the newest delivered version, with the count of
     distinct versions delivered.
 
-    One hash aggregation with map-side partial aggregation: exact copies share
+    Only the columns present in ``prices`` are carried, so a caller that
+    projects first lets the scan read just those columns.  One hash
+    aggregation with map-side partial aggregation: exact copies share
     ``lastupdated``, so they collapse before the shuffle and a hot key with
     many copies costs one small set, not its row count.  Rows equal in
     (ticker, date, lastupdated) are copies, so ``max_by`` is deterministic.
     """
-    payload = F.struct(*[F.col(c) for c in [*PRICE_NUMERIC, "in_universe", "lastupdated"]])
+    numeric = [c for c in PRICE_NUMERIC if c in prices.columns]
+    flags = [c for c in ["in_universe"] if c in prices.columns]
+    payload = F.struct(*[F.col(c) for c in [*numeric, *flags, "lastupdated"]])
     agg = prices.groupBy("ticker", "date").agg(
         F.max_by(payload, F.col("lastupdated")).alias("row"),
         F.size(F.collect_set("lastupdated")).alias("versions"),
     )
     return agg.select(
         "ticker", "date",
-        *[nan_to_null(F.col(f"row.{c}").cast("double")).alias(c) for c in PRICE_NUMERIC],
-        F.col("row.in_universe").alias("in_universe"),
+        *[nan_to_null(F.col(f"row.{c}").cast("double")).alias(c) for c in numeric],
+        *[F.col(f"row.{c}").alias(c) for c in flags],
         F.col("row.lastupdated").alias("lastupdated"),
         F.col("versions").cast("int").alias("versions"),
     )
