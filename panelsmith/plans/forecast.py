@@ -114,20 +114,34 @@ def _forest_from(params: dict) -> object:
                      min_weight=float(params["min_weight_fraction_leaf"]))
 
 
-def _fit_predict(model: str, params: dict, fit_rows: DataFrame, pred_rows: DataFrame) -> DataFrame:
-    """Scale on ``fit_rows``, fit one candidate and predict ``pred_rows``."""
+def _prepare(model: str, fit_rows: DataFrame, pred_rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Scale (and for eNetPCA project) once per training set: statistics from
+    ``fit_rows``; the assembled rows of both sides are cached for all the
+    candidates fitted on them."""
     both = fit_rows.withColumn("role", F.lit("train")).unionByName(pred_rows.withColumn("role", F.lit("test")))
     scaled = mo.robust_scale(both, FEATURES)
     if model == "eNetPCA":
         scaled, cols = _pca_columns(mo.pca_scores(scaled, FEATURES))
     else:
         cols = FEATURES
+    return mo.assemble(scaled, cols).cache(), cols
+
+
+def _fit_predict(model: str, params: dict, data: DataFrame, cols: list[str]) -> DataFrame:
+    """Fit one candidate on the prepared train rows and predict the others."""
+    train = data.filter(F.col("role") == "train")
+    test = data.filter(F.col("role") == "test")
     if FAMILY[model] == "elastic_net":
-        return mo.elastic_net_per_fold(scaled, cols, float(params["alpha"]), float(params["l1_ratio"]))
+        est = mo.spark_elastic_net(float(params["alpha"]), float(params["l1_ratio"]), mo.label_std(train))
+        return est.fit(train).transform(test).select(*mo.KEY, "prediction", "target")
     est = _forest_from(params)
     if model == "RF_FS":
-        return mo.selected_forest_per_fold(scaled, cols, est)
-    return mo.forest_per_fold(scaled, cols, est)
+        imp = est.fit(train).featureImportances.toArray()
+        keep = [c for c, v in zip(cols, imp) if v >= imp.mean()]
+        sub = mo.assemble(data.drop("features"), keep)
+        fitted = est.fit(sub.filter(F.col("role") == "train"))
+        return fitted.transform(sub.filter(F.col("role") == "test")).select(*mo.KEY, "prediction", "target")
+    return est.fit(train).transform(test).select(*mo.KEY, "prediction", "target")
 
 
 def walk_forward_run(spark: SparkSession, data_dir: str, models: list[str] | None = None,
@@ -149,20 +163,26 @@ def walk_forward_run(spark: SparkSession, data_dir: str, models: list[str] | Non
         for f in mo.fold_ids(assigned):
             tr = split.filter((F.col("fold") == f) & (F.col("role") == "train")).drop("role")
             va = split.filter((F.col("fold") == f) & (F.col("role") == "validate")).drop("role")
+            data, cols = _prepare(model, tr, va)
             best = None
             for c in (r for r in draws[fam] if r["fold"] == f):
                 params = dict(c["params"])
-                score = mo.mse(_fit_predict(model, params, tr, va), ["fold"]).first()
+                score = mo.mse(_fit_predict(model, params, data, cols), ["fold"]).first()
                 s = None if score is None else float(score["mse"])
                 logs.append((model, f, int(c["candidate"]), s, params))
                 if s is not None and (best is None or s < best[0]):
                     best = (s, params)
+            data.unpersist()
             if best is None:
                 continue
             full = assigned.filter((F.col("fold") == f) & (F.col("role") == "train")).drop("role")
             test = assigned.filter((F.col("fold") == f) & (F.col("role") == "test")).drop("role")
-            p = _fit_predict(model, best[1], full, test).withColumn("model", F.lit(model))
-            preds.append(p.withColumn("val_mse", F.lit(best[0])))
+            data, cols = _prepare(model, full, test)
+            p = _fit_predict(model, best[1], data, cols).withColumn("model", F.lit(model))
+            part = store.job_folder(spark, f"predictions_{model}_{f}")
+            p.withColumn("val_mse", F.lit(best[0])).write.mode("overwrite").parquet(part)
+            data.unpersist()
+            preds.append(spark.read.parquet(part))
     log = spark.createDataFrame(logs, "model string, split int, candidate int, score double, params map<string,string>")
     if not preds:
         out = spark.createDataFrame([], PREDICTION_SCHEMA)
