@@ -104,7 +104,7 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_panel_path(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/feature_panel_v1/{tag}"
+    return f"{checkpoint_root(spark)}/feature_panel_v2/{tag}"
 
 
 def feature_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
