@@ -3,8 +3,8 @@
 A cluster series has one row per (date, cluster): bounded by the calendar
 times the number of clusters, whatever the number of tickers.  Per-cluster
 windows are partitioned by cluster; the pooled features (volatility, skew,
-kurtosis), which slide over all clusters' rows in (date, cluster) order as the
-original research code does, use the blocked scans of
+kurtosis), which by default slide over all clusters' rows together in
+(date, cluster) order, use the blocked scans of
 :mod:`panelsmith.operators.scans` so no window holds the whole table.
 """
 
@@ -65,9 +65,9 @@ def trailing_returns(indexed: DataFrame) -> DataFrame:
 
 def ewm_volatility(changes: DataFrame, span: int = 60, scope: str = "pooled") -> DataFrame:
     """Adds ``rVol``: the bias-corrected exponentially weighted deviation of
-    ``x``.  ``scope='pooled'`` weighs rows by their place in the (date,
-    cluster) order over all clusters, as the original research code does;
-    ``scope='series'`` keeps each cluster separate."""
+    ``x``.  ``scope='pooled'`` (the default) weighs rows by their place in
+    the (date, cluster) order over all clusters; ``scope='series'`` keeps
+    each cluster separate."""
     if scope == "pooled":
         idx = scans.pooled_index(changes, out="_pi")
         keys: list[str] = []

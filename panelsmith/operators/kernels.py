@@ -183,7 +183,7 @@ def sorted_eigen(c: np.ndarray):
 
 def marchenko_pastur_count(c: np.ndarray, n_returns: int, textbook: bool = False) -> int:
     """Eigenvalues above the random-matrix edge, at least one.  By default the
-    edge is (1 + sqrt(T/N))^2 as the original pipeline computes it; with
+    edge is (1 + sqrt(T/N))^2, with q = N/T inverted inside the bound; with
     ``textbook`` it is (1 + sqrt(N/T))^2."""
     n = c.shape[0]
     if n == 0:

@@ -211,7 +211,7 @@ def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_summary_from(log: DataFrame) -> DataFrame:
     """Per model: mean and sample deviation of the best validation MSE over
-    folds, mean/std (as the dashboard labels its coefficient of variation) and
+    folds, mean/std (the ratio a results view labels coefficient of variation) and
     the usual std/mean."""
     best = log.groupBy("model", "split").agg(F.min("score").alias("best"))
     agg = best.groupBy("model").agg(F.avg("best").alias("mean_best_mse"), F.stddev_samp("best").alias("std_best_mse"),
