@@ -5,8 +5,9 @@ resid AS (
 ),
 pair_corr AS (
   SELECT a.as_of, a.ticker AS source, b.ticker AS target,
-         CASE WHEN regr_sxx(a.e, b.e) > 1e-300 AND regr_syy(a.e, b.e) > 1e-300
-              THEN regr_sxy(a.e, b.e) / sqrt(regr_sxx(a.e, b.e) * regr_syy(a.e, b.e)) END AS corr
+         CASE WHEN NOT (regr_sxx(a.e, b.e) > 1e-300 AND regr_syy(a.e, b.e) > 1e-300) THEN NULL
+              WHEN a.ticker = b.ticker THEN 1.0
+              ELSE regr_sxy(a.e, b.e) / sqrt(regr_sxx(a.e, b.e) * regr_syy(a.e, b.e)) END AS corr
   FROM resid a JOIN resid b ON a.as_of = b.as_of AND a.date = b.date AND a.ticker <= b.ticker
   GROUP BY 1, 2, 3
 )
