@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,16 +35,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panel
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage; it is read from the
-    session.  Only when it is unset (a bare local test session) is a fresh
-    folder under the system temp directory chosen and recorded.
+    On a cluster this setting names shared storage and must be set; without it
+    the executors would each write to their own disk.  Only a local session, where
+    all tasks share the driver's disk, gets a fresh folder when it is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="panelsmith-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="panelsmith-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
