@@ -115,11 +115,13 @@ def drawn_slots(quotas: DataFrame, seed: int = 0) -> DataFrame:
     taken = drawn.join(held, "key").withColumn("last", F.least(F.col("first") + F.col("n"), F.col("quota")) - 1)
     got = drawn.groupBy("key").agg(F.sum("n").alias("got"))
     short = held.join(got, "key", "left").withColumn("first", F.coalesce("got", F.lit(0)))
-    short = short.withColumn("last", F.col("quota") - 1)
+    short = short.withColumn("last", F.col("quota") - 1).withColumn("shard", F.lit(-1))
     spread = F.floor(_unit(F.lit(seed + 1), F.col("key"), F.col("slot")) * (max(0, slots - 1) // SHARD + 1))
 
     def unroll(ranges: DataFrame, shard: Column) -> DataFrame:
-        each = ranges.filter("last >= first").withColumn("slot", F.explode(F.sequence("first", "last")))
+        # A few rows unroll into all slots: deal them out first.
+        dealt = ranges.filter("last >= first").repartition(slots // 50_000 + 1, "shard", "key")
+        each = dealt.withColumn("slot", F.explode(F.sequence("first", "last")))
         return each.select(shard.cast("long").alias("shard"), "key", "n_blocks", "slot")
 
     return unroll(taken, F.col("shard")).unionByName(unroll(short, spread))

@@ -93,26 +93,40 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+class _Run:
+    """Rows gathered over several texts, given out as one frame."""
+
+    def __init__(self, names: tuple[str, ...]):
+        self.names, self.parts, self.size = names, [], 0
+
+    def add(self, n: int, *values) -> None:
+        self.parts.append([v if isinstance(v, np.ndarray) else np.full(n, v) for v in values])
+        self.size += n
+
+    def full(self, most: int = 200_000) -> Iterator[pd.DataFrame]:
+        if self.size > most:
+            yield pd.DataFrame({name: np.concatenate(column) for name, column in zip(self.names, zip(*self.parts))})
+            self.parts, self.size = [], 0
+
+
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, at): starts of repeated strings whose bytes together are all bytes
     of repeated strings.  ``doc_id`` must be unique."""
 
+    names = ("at", "gap", "ahead", "half", "full", "own")
+
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts, size = [], 0
+            run = _Run(("doc_id", *names))
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 raw = _bytes(text)
                 if len(raw) < length:
                     continue
                 rows, far, hashes = marks(raw, length)
-                parts.append(pd.DataFrame({"doc_id": doc_id, **rows}))
-                parts.append(pd.DataFrame({"doc_id": doc_id, "at": far, "gap": 0, "ahead": 0, "half": 0, "full": hashes, "own": False}))
-                size += len(far) + len(rows["at"])
-                if size > 200_000:
-                    yield pd.concat(parts)
-                    parts, size = [], 0
-            if parts:
-                yield pd.concat(parts)
+                run.add(len(rows["at"]), doc_id, *(rows[name] for name in names))
+                run.add(len(far), doc_id, far, 0, 0, 0, hashes, False)
+                yield from run.full()
+            yield from run.full(0)
 
     schema = "doc_id long, at int, gap int, ahead int, half long, full long, own boolean"
     rows = store(docs.select("doc_id", "text").mapInPandas(marked, schema), "passage-starts")
@@ -141,12 +155,15 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            run = _Run(("doc_id", "at", "full", "open"))
             for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["stretches"]):
                 hashes = Hashes(_bytes(text))
                 first = [max(s["at"] - s["gap"] + 1, s["at"] + s["ahead"] - length // 2) for s in own]
                 starts = np.concatenate([np.arange(a, s["at"] + 1) for a, s in zip(first, own)])
                 asks = np.concatenate([np.full(max(0, s["at"] + 1 - a), s["open"]) for a, s in zip(first, own)])
-                yield pd.DataFrame({"doc_id": doc_id, "at": starts, "full": hashes.at(starts, length).view(np.int64), "open": asks})
+                run.add(len(starts), doc_id, starts, hashes.at(starts, length).view(np.int64), asks)
+                yield from run.full()
+            yield from run.full(0)
 
     near = having(docs.select("doc_id", "text"), "doc_id", stretches.select(F.col("doc_id").alias("key")))
     single = near.join(stretches, "doc_id").mapInPandas(looked_up, "doc_id long, at int, full long, open boolean")
