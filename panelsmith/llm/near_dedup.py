@@ -133,6 +133,17 @@ def _similar(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").filter(common >= similar * both).select("a", "b")
 
 
+def _shared_sizes(texts: DataFrame) -> DataFrame:
+    """(node, size, shared): a text's shingles and how many of them another text has too."""
+    each = texts.select("doc_id", F.explode("shingles").alias("shingle"))
+    single = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
+    alone = single.groupBy("doc_id").agg(F.count("*").alias("alone"))
+    size = F.size("shingles")
+    return texts.join(alone, "doc_id", "left").select(
+        F.col("doc_id").alias("node"), size.alias("size"), (size - F.coalesce("alone", F.lit(0))).alias("shared")
+    )
+
+
 def near_groups(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """One row per document: doc_id, class_id, class_size, kept.
 
@@ -152,22 +163,27 @@ def near_groups(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     other = members.select("band", F.col("node").alias("b"))
     small = members.filter(F.col("n") <= SMALL).select("band", F.col("node").alias("a")).join(other, "band")
-    large = members.filter(F.col("n") > SMALL).select("a", F.col("node").alias("b"))
-    pairs = store(small.select("a", "b").unionByName(large).filter("a < b").distinct(), "pairs")
+    star = members.filter(F.col("n") > SMALL).select("a", F.col("node").alias("b"))
+    pairs = store(small.select("a", "b").unionByName(star).filter("a < b").distinct(), "pairs")
     texts = only_ids(docs.select("doc_id", "text"), members.select(F.col("node").alias("doc_id")))
     texts = store(texts.mapInPandas(_shingled, "doc_id long, shingles array<int>"), "shingles")
     links = store(_similar(pairs, texts, similar), "links")
     labels = components(links)
 
-    # In a large bucket, whoever is not linked to its first member meets all others outside its own component.
-    named = members.filter(F.col("n") > SMALL).join(labels, "node", "left")
-    named = named.select("band", "a", "node", F.coalesce("label", "node").alias("label"))
+    # In a large bucket, whoever is not linked to its first member meets all others outside
+    # its own component.  What two texts share is at most what either shares with any text,
+    # so most of these pairs are ruled out by counts alone.
+    large = members.filter(F.col("n") > SMALL)
+    sizes = _shared_sizes(texts.join(large.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    named = large.select("band", "a", "node").join(labels, "node", "left").join(sizes, "node")
+    named = store(named.withColumn("label", F.coalesce("label", "node")), "large-buckets")
     first = named.filter("node = a").select("band", F.col("label").alias("main"))
-    rest = named.join(first, "band").filter("label != main").select("band", F.col("node").alias("x"), F.col("label").alias("lx"))
-    rest = store(rest, "unlinked")
+    rest = named.filter(F.col("shared") >= similar * F.col("size")).join(first, "band").filter("label != main")
+    rest = store(rest.select("band", *(F.col(c).alias(f"{c}_x") for c in ("node", "label", "size", "shared"))), "unlinked")
     if rest.limit(1).count():
-        met = rest.join(named.select("band", F.col("node").alias("y"), "label"), "band").filter("lx != label")
-        more = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        enough = F.least("shared", "shared_x") * (1 + similar) >= similar * (F.col("size") + F.col("size_x"))
+        met = rest.join(named, "band").filter((F.col("label_x") != F.col("label")) & enough)
+        more = met.select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct()
         more = more.join(pairs, ["a", "b"], "left_anti")
         labels = components(links.unionByName(_similar(more, texts, similar)))
 
