@@ -147,11 +147,16 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     in_text = Window.partitionBy("doc_id").orderBy("at")
     joined = (F.lag("whole").over(in_text)) & (F.lag("at").over(in_text) == F.col("at") - F.col("gap"))
     settled = F.col("whole") & ((F.col("at") == 0) | (F.coalesce(joined, F.lit(False)) & (F.col("gap") <= length)))
-    left = store(left.withColumn("open", ~settled).drop("full", "own"), "ranked")
+    left = store(left.withColumn("open", ~settled).withColumn("before", F.lag("full").over(in_text)).drop("own"), "ranked")
 
     # Single starts: all that an open stretch has, and those elsewhere that they could equal.
     wanted = store(left.filter("open").select(F.col("half").alias("key")).distinct(), "open")
-    stretches = having(left, "half", wanted).groupBy("doc_id").agg(F.collect_list(F.struct("at", "gap", "ahead", "open")).alias("stretches"))
+    stretches = having(left, "half", wanted)
+    # Of settled stretches with the same bytes, one stands for all.
+    place = F.struct("doc_id", "at", "gap", "ahead", "open")
+    settled = stretches.filter("not open").groupBy("full", "before", "gap").agg(F.min(place).alias("place"))
+    stretches = stretches.filter("open").select("doc_id", "at", "gap", "ahead", "open").unionByName(settled.select("place.*"))
+    stretches = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("at", "gap", "ahead", "open")).alias("stretches"))
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
