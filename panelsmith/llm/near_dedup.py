@@ -176,13 +176,16 @@ def near_groups(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     large = members.filter(F.col("n") > SMALL)
     sizes = _shared_sizes(texts.join(large.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"))
     named = large.select("band", "a", "node").join(labels, "node", "left").join(sizes, "node")
+    named = named.join(nodes.select("node", "bands"), "node")
     named = store(named.withColumn("label", F.coalesce("label", "node")), "large-buckets")
     first = named.filter("node = a").select("band", F.col("label").alias("main"))
     rest = named.filter(F.col("shared") >= similar * F.col("size")).join(first, "band").filter("label != main")
-    rest = store(rest.select("band", *(F.col(c).alias(f"{c}_x") for c in ("node", "label", "size", "shared"))), "unlinked")
+    rest = store(rest.select("band", *(F.col(c).alias(f"{c}_x") for c in ("node", "label", "size", "shared", "bands"))), "unlinked")
     if rest.limit(1).count():
         enough = F.least("shared", "shared_x") * (1 + similar) >= similar * (F.col("size") + F.col("size_x"))
-        met = rest.join(named, "band").filter((F.col("label_x") != F.col("label")) & enough)
+        # A pair meets in its first common band only; in a small bucket it has met before.
+        once = F.col("band") == F.array_min(F.array_intersect("bands", "bands_x"))
+        met = rest.join(named, "band").filter((F.col("label_x") != F.col("label")) & enough & once)
         more = met.select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct()
         more = more.join(pairs, ["a", "b"], "left_anti")
         labels = components(links.unionByName(_similar(more, texts, similar)))
