@@ -3,8 +3,8 @@
 A byte goes when it lies in a string of ``length`` bytes that starts anywhere else
 too.  Ranking every start by prefix doubling would sort the whole corpus several
 times, so only starts that their own next bytes single out are ranked, about one in
-``SPACING``: first by half the length, and those that are not unique again by the
-rank together with the second half.  Between two neighbours that repeat at full
+``SPACING``: first by part of the length, and those that are not unique again by the
+whole length.  Between two neighbours that repeat at full
 length every byte goes.  Elsewhere, near the ends of a repeated passage, each start
 is looked up by itself.
 """
@@ -24,7 +24,9 @@ from panelsmith.llm.tables import key_filter, mark_keys, store, table
 LENGTH = 400
 #: Bytes that decide whether a start is singled out, and how rarely they do.
 CONTEXT = 16
-SPACING = 32
+SPACING = 48
+#: A start looks this share of the length ahead for one singled out; the rest is ranked first.
+REACH = 5 / 8
 
 _ODD = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
@@ -60,11 +62,11 @@ def marks(raw: bytes, length: int) -> tuple[dict[str, np.ndarray], np.ndarray, n
     """The starts to rank, and (starts, hashes) of those far from any singled out.
 
     A rank row has its place ``at``, the bytes ``gap`` since the row before, the
-    distance ``ahead`` to the next start singled out, that one's hash ``half`` and the
+    distance ``ahead`` to the next start singled out, that one's hash ``part`` and the
     hash ``full`` of the whole length.  The first and the last start are rows too;
     ``own`` is true for one row of each start singled out.
     """
-    hashes, half, end = Hashes(raw), length // 2, len(raw) - length
+    hashes, reach, end = Hashes(raw), int(length * REACH), len(raw) - length
     chosen = np.flatnonzero(hashes.every(CONTEXT) < np.uint64(2**64 // SPACING))
     at = np.unique(np.concatenate(([0, end], chosen[chosen <= end])))
     following = np.append(chosen, len(raw) + length)
@@ -73,19 +75,19 @@ def marks(raw: bytes, length: int) -> tuple[dict[str, np.ndarray], np.ndarray, n
         return following[np.searchsorted(chosen, starts)] - starts
 
     ahead = distance(at)
-    near = ahead <= half
-    halves = np.zeros(len(at), np.uint64)
-    halves[near] = hashes.at(at[near] + ahead[near], half)
+    near = ahead <= reach
+    parts = np.zeros(len(at), np.uint64)
+    parts[near] = hashes.at(at[near] + ahead[near], length - reach)
     rows = {
         "at": at, "gap": np.diff(at, prepend=-1), "ahead": np.where(near, ahead, -1),
-        "half": halves.view(np.int64), "full": hashes.at(at, length).view(np.int64),
+        "part": parts.view(np.int64), "full": hashes.at(at, length).view(np.int64),
         "own": (ahead == 0) | (at == end),
     }
-    # Starts with none singled out in their first half: between two rows that lie far apart.
-    wide = np.flatnonzero((rows["gap"] > half) | ~near)
+    # Starts with none singled out within reach: between two rows that lie far apart.
+    wide = np.flatnonzero((rows["gap"] > reach) | ~near)
     spans = [np.arange(at[i] - rows["gap"][i] + 1, at[i] + 1) for i in wide]
     far = np.concatenate([np.zeros(0, np.int64), *spans])
-    far = far[distance(far) > half]
+    far = far[distance(far) > reach]
     return rows, far, hashes.at(far, length).view(np.int64)
 
 
@@ -113,7 +115,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, at): starts of repeated strings whose bytes together are all bytes
     of repeated strings.  ``doc_id`` must be unique."""
 
-    names = ("at", "gap", "ahead", "half", "full", "own")
+    names = ("at", "gap", "ahead", "part", "full", "own")
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -128,7 +130,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield from run.full()
             yield from run.full(0)
 
-    schema = "doc_id long, at int, gap int, ahead int, half long, full long, own boolean"
+    schema = "doc_id long, at int, gap int, ahead int, part long, full long, own boolean"
     rows = store(docs.select("doc_id", "text").mapInPandas(marked, schema), "passage-starts")
     ranked, far = rows.filter("gap > 0"), rows.filter("gap = 0")
 
@@ -140,8 +142,8 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         likely = mark_keys(rows, F.col(name), key_filter(keys)).filter("found").drop("found")
         return likely.join(keys.withColumnRenamed("key", name), name, "left_semi")
 
-    # First half, then the whole length for the starts that are left.
-    left = store(having(ranked.filter("ahead >= 0"), "half", again(ranked.filter("own and ahead >= 0"), "half")), "half-repeated")
+    # Part of the length, then the whole length for the starts that are left.
+    left = store(having(ranked.filter("ahead >= 0"), "part", again(ranked.filter("own and ahead >= 0"), "part")), "part-repeated")
     full = again(left, "full").withColumn("whole", F.lit(True)).withColumnRenamed("key", "full")
     left = left.join(full, "full", "left").withColumn("whole", F.coalesce("whole", F.lit(False)))
     in_text = Window.partitionBy("doc_id").orderBy("at")
@@ -150,8 +152,8 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     left = store(left.withColumn("open", ~settled).withColumn("before", F.lag("full").over(in_text)).drop("own"), "ranked")
 
     # Single starts: all that an open stretch has, and those elsewhere that they could equal.
-    wanted = store(left.filter("open").select(F.col("half").alias("key")).distinct(), "open")
-    stretches = having(left, "half", wanted)
+    wanted = store(left.filter("open").select(F.col("part").alias("key")).distinct(), "open")
+    stretches = having(left, "part", wanted)
     # Of settled stretches with the same bytes, one stands for all.
     place = F.struct("doc_id", "at", "gap", "ahead", "open")
     settled = stretches.filter("not open").groupBy("full", "before", "gap").agg(F.min(place).alias("place"))
@@ -163,7 +165,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             run = _Run(("doc_id", "at", "full", "open"))
             for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["stretches"]):
                 hashes = Hashes(_bytes(text))
-                first = [max(s["at"] - s["gap"] + 1, s["at"] + s["ahead"] - length // 2) for s in own]
+                first = [max(s["at"] - s["gap"] + 1, s["at"] + s["ahead"] - int(length * REACH)) for s in own]
                 starts = np.concatenate([np.arange(a, s["at"] + 1) for a, s in zip(first, own)])
                 asks = np.concatenate([np.full(max(0, s["at"] + 1 - a), s["open"]) for a, s in zip(first, own)])
                 run.add(len(starts), doc_id, starts, hashes.at(starts, length).view(np.int64), asks)
