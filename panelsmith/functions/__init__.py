@@ -12,4 +12,5 @@ from panelsmith.functions.core import (
     signed_pos,
     ticker_distance,
     valid_price,
+    weekday_key,
 )

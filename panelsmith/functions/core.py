@@ -47,6 +47,16 @@ def business_day_offset(d, n: int) -> Column:
     return F.date_sub(monday_based, F.lit(back) + F.when(wd < (n % 5), 2).otherwise(0))
 
 
+def weekday_key(d) -> Column:
+    """A number that orders dates and grows by three per weekday, so the ``n``
+    weekdays before a weekday are the range ``3 * n`` below its key; the two days
+    of a weekend lie between Friday and Monday."""
+    d = _col(d)
+    weekday = F.weekday(d)
+    week = F.floor(F.datediff(d, F.lit("1969-12-29").cast("date")) / 7)
+    return (15 * week + F.when(weekday < 5, 3 * weekday).otherwise(8 + weekday)).cast("int")
+
+
 def safe_corr(a, b) -> Column:
     """Pearson correlation that is NULL, not an error, on a constant series."""
     a, b = _col(a), _col(b)

@@ -11,14 +11,13 @@ is copied into ``1 + window / block`` groups instead of one copy per window.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelsmith.functions import business_day_offset
 from panelsmith.operators.calendar import trading_calendar
 from panelsmith.operators.returns import panel_returns
 from panelsmith.session import ship_code
@@ -26,25 +25,21 @@ from panelsmith.session import ship_code
 BLOCK = 20
 
 
-def _span(lookback: int) -> int:
-    return 7 * (lookback // 5) + lookback % 5
-
-
 def window_blocks(panel: DataFrame, market: DataFrame, model: DataFrame, lookback: int = 60,
                   block: int = BLOCK, as_of_dates: DataFrame | None = None,
                   extra: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(returns rows, model rows), both keyed by ``blk``.
 
     Returns rows: (blk, date, ticker, y, x_raw) over each block's dates with
-    lead-in.  Model rows: (blk, as_of, ticker, alpha, beta[, extra columns]);
+    lead-in.  Model rows: (blk, as_of, window_start, ticker, alpha, beta[, extra columns]);
     ``extra`` (keyed by ticker) adds per-ticker attributes such as a group.
     The block-to-date map is calendar-sized and broadcast."""
     cal = trading_calendar(panel)
     asof = cal.filter(F.col("position") >= lookback).select(
-        F.col("date").alias("as_of"), ((F.col("position") - lookback) / block).cast("int").alias("blk"))
+        F.col("date").alias("as_of"), business_day_offset("date", lookback).alias("window_start"), ((F.col("position") - lookback) / block).cast("int").alias("blk"))
     if as_of_dates is not None:
         asof = asof.join(as_of_dates.select("as_of").distinct(), "as_of", "left_semi")
-    spans = asof.groupBy("blk").agg(F.date_sub(F.min("as_of"), _span(lookback)).alias("_lo"),
+    spans = asof.groupBy("blk").agg(F.min("window_start").alias("_lo"),
                                     F.max("as_of").alias("_hi"))
     blk_dates = spans.select("blk", F.explode(F.sequence("_lo", "_hi")).alias("date")).join(
         cal.select("date"), "date")
@@ -57,12 +52,11 @@ def window_blocks(panel: DataFrame, market: DataFrame, model: DataFrame, lookbac
     return rows, m
 
 
-def run_windows(rows: DataFrame, model_rows: DataFrame, fn, schema: T.StructType, lookback: int = 60) -> DataFrame:
+def run_windows(rows: DataFrame, model_rows: DataFrame, fn, schema: T.StructType) -> DataFrame:
     """Apply ``fn(tickers, residual_matrix, model_rows_of_window)`` to every
     window; ``fn`` returns a pandas frame of the schema's fields after
     ``as_of``.  One block per task."""
     ship_code()
-    span = dt.timedelta(days=_span(lookback))
     names = [f.name for f in schema.fields]
 
     def kernel(r: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
@@ -74,7 +68,7 @@ def run_windows(rows: DataFrame, model_rows: DataFrame, fn, schema: T.StructType
         xr = r.groupby("date")["x_raw"].first().reindex(dates)
         outs = []
         for t, g in m.groupby("as_of", sort=True):
-            inwin = (dates >= t - span) & (dates <= t)
+            inwin = (dates >= g["window_start"].iloc[0]) & (dates <= t)
             wd = dates[inwin]
             if len(wd) < 3:
                 continue

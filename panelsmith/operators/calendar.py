@@ -37,8 +37,7 @@ def window_map(calendar: DataFrame, lookback: int = 60, min_position: int | None
 
     As-of dates are calendar dates at 0-based position >= ``min_position``
     (default ``lookback``).  The window of ``t`` holds the calendar dates in
-    ``[t - span, t]`` where ``span`` is ``lookback`` business days in calendar
-    days (84 for 60), so holidays shorten it.  Output columns: as_of, date,
+    from ``lookback`` weekdays before ``t`` up to ``t``, so holidays shorten it.  Output columns: as_of, date,
     idx (0-based place in the window), n_dates, window_start.
 
     Size is about (days x window length): bounded by the calendar, so it is
@@ -46,9 +45,8 @@ def window_map(calendar: DataFrame, lookback: int = 60, min_position: int | None
     """
     if min_position is None:
         min_position = lookback
-    span = 7 * (lookback // 5) + lookback % 5
     asof = calendar.filter(F.col("position") >= min_position).select(F.col("date").alias("as_of"))
-    days = asof.select("as_of", F.explode(F.sequence(F.date_sub("as_of", span), F.col("as_of"))).alias("date"))
+    days = asof.select("as_of", F.explode(F.sequence(business_day_offset("as_of", lookback), F.col("as_of"))).alias("date"))
     member = days.join(calendar.select("date"), "date")
     w = Window.partitionBy("as_of").orderBy("date")
     whole = Window.partitionBy("as_of")

@@ -214,95 +214,124 @@ def pairwise_distances(points: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(d2, 0.0, None))
 
 
-def silhouette(points: np.ndarray, groups: np.ndarray) -> float | None:
+def silhouette(points: np.ndarray, groups: np.ndarray, distances: np.ndarray | None = None) -> float | None:
     """Mean silhouette; a singleton group scores 0, and so does a = b = 0.
     None when fewer than two groups are present."""
-    uniq = np.unique(groups)
+    uniq, place = np.unique(groups, return_inverse=True)
     if len(uniq) < 2:
         return None
-    d = pairwise_distances(points)
-    n = len(groups)
-    scores = np.zeros(n)
-    for i in range(n):
-        same = groups == groups[i]
-        size = same.sum()
-        if size <= 1:
-            continue
-        a = d[i, same].sum() / (size - 1)
-        b = min(d[i, groups == g].mean() for g in uniq if g != groups[i])
-        m = max(a, b)
-        scores[i] = 0.0 if m == 0 else (b - a) / m
+    d = pairwise_distances(points) if distances is None else distances
+    member = np.eye(len(uniq))[place]
+    size, total, each = member.sum(axis=0), d @ member, np.arange(len(groups))
+    a = total[each, place] / np.maximum(size[place] - 1, 1)
+    others = total / size
+    others[each, place] = np.inf
+    b = others.min(axis=1)
+    most = np.maximum(a, b)
+    scores = np.where((size[place] > 1) & (most > 0), (b - a) / np.where(most > 0, most, 1.0), 0.0)
     return float(scores.mean())
 
 
 # ---------------------------------------------------------------- density clustering
 
-def optics_order(points: np.ndarray, min_samples: int, max_eps: float):
-    """OPTICS (Ankerst et al., SIGMOD 1999): the visiting order and each
-    point's reachability distance (inf when unreachable within ``max_eps``)."""
-    n = len(points)
-    d = pairwise_distances(points)
-    k = min(min_samples, n) - 1
-    core = np.sort(d, axis=1)[:, k] if n else np.array([])
-    core = np.where(core <= max_eps, core, np.inf)
-    reach = np.full(n, np.inf)
-    done = np.zeros(n, dtype=bool)
-    order = []
-    for start in range(n):
-        if done[start]:
+def optics_order(d: np.ndarray, min_samples: int, max_eps: float) -> tuple[np.ndarray, np.ndarray]:
+    """OPTICS (Ankerst et al., SIGMOD 1999) over a distance matrix: the visiting
+    order and each point's reachability distance (inf when unreachable within
+    ``max_eps``).  Of equally near points the first comes first."""
+    n = len(d)
+    core = np.sort(d, axis=1)[:, min(min_samples, n) - 1]
+    reach, waiting, order = np.full(n, np.inf), np.ones(n, dtype=bool), []
+    while len(order) < n:
+        left = np.flatnonzero(waiting)
+        p = left[np.argmin(reach[left])]
+        waiting[p] = False
+        order.append(p)
+        if core[p] <= max_eps:
+            near = waiting & (d[p] <= max_eps)
+            reach[near] = np.minimum(reach[near], np.maximum(core[p], d[p, near]))
+    return np.array(order, dtype=int), reach
+
+
+def xi_clusters(reach: np.ndarray, min_samples: int, xi: float = 0.05) -> list[tuple[int, int]]:
+    """(first, last) places in the visiting order of the valleys between a steep
+    fall and a steep rise of ``reach``; a step is steep when it changes the
+    distance by the share ``xi``.  Valleys may lie in one another."""
+    r, n = np.append(reach, np.inf), len(reach)
+    here, following = r[:-1], r[1:]
+    falls = (here > following) & (here * (1 - xi) >= following)
+    rises = (here < following) & (here <= following * (1 - xi))
+
+    def slope_end(i: int, steep: np.ndarray, onward: np.ndarray) -> int:
+        last = i
+        for j in range(i + 1, n):
+            if steep[j]:
+                last = j
+            elif not onward[j] or j - last > min_samples:
+                break
+        return last
+
+    found, slopes, i, peak = [], [], 0, 0.0
+    while i < n:
+        peak = max(peak, r[i])
+        if not (falls[i] or rises[i]):
+            i += 1
             continue
-        seeds = {start: np.inf}
-        while seeds:
-            p = min(seeds, key=lambda i: (seeds[i], i))
-            seeds.pop(p)
-            done[p] = True
-            order.append(p)
-            if np.isfinite(core[p]):
-                near = np.flatnonzero((d[p] <= max_eps) & ~done)
-                new_r = np.maximum(core[p], d[p, near])
-                for q, r in zip(near, new_r):
-                    if r < reach[q]:
-                        reach[q] = r
-                        seeds[q] = r
-    return np.array(order, dtype=int), reach, core
-
-
-def optics_labels(points: np.ndarray, min_samples: int, max_eps: float) -> np.ndarray:
-    """Cluster labels from the OPTICS ordering, noise -1: a new cluster starts
-    at a core point that is unreachable from its predecessors, and points
-    reachable within ``max_eps`` join the current cluster."""
-    order, reach, core = optics_order(points, min_samples, max_eps)
-    labels = np.full(len(points), -1, dtype=int)
-    current = -1
-    for p in order:
-        if not np.isfinite(reach[p]):
-            if np.isfinite(core[p]):
-                current += 1
-                labels[p] = current
+        # A fall stays open while nothing after it is as high as its top.
+        slopes = [(top, foot, max(high, peak)) for top, foot, high in slopes if peak <= r[top] * (1 - xi)]
+        if falls[i]:
+            last = slope_end(i, falls, here >= following)
+            slopes.append((i, last, 0.0))
         else:
-            labels[p] = current
+            last = slope_end(i, rises, here <= following)
+            rim = r[last + 1]
+            for top, foot, high in slopes:
+                if high > rim * (1 - xi):
+                    continue
+                a, b = top, last
+                if r[top] * (1 - xi) >= rim:
+                    while a < foot and r[a + 1] > rim:
+                        a += 1
+                elif rim * (1 - xi) >= r[top]:
+                    while b > i and r[b] >= r[top]:
+                        b -= 1
+                if b - a + 1 >= min_samples:
+                    found.append((a, b))
+        i = last + 1
+        peak = r[i]
+    return found
+
+
+def optics_labels(points: np.ndarray, min_samples: int, max_eps: float,
+                  distances: np.ndarray | None = None) -> np.ndarray:
+    """Density clusters, noise -1: the innermost valleys of the reachability
+    distances, numbered in visiting order."""
+    order, reach = optics_order(pairwise_distances(points) if distances is None else distances, min_samples, max_eps)
+    taken = np.full(len(order), -1, dtype=int)
+    inner = []
+    for a, b in sorted(xi_clusters(reach[order], min_samples), key=lambda c: (c[1] - c[0], c)):
+        if (taken[a : b + 1] < 0).all():
+            taken[a : b + 1] = 0
+            inner.append((a, b))
+    for label, (a, b) in enumerate(sorted(inner)):
+        taken[a : b + 1] = label
+    labels = np.empty(len(order), dtype=int)
+    labels[order] = taken
     return labels
 
 
-def silhouette_all(points: np.ndarray, labels: np.ndarray) -> float | None:
-    """Mean silhouette with noise (-1) counted as one more cluster."""
-    return silhouette(points, labels)
-
-
 def optics_search(points: np.ndarray, min_samples_grid=range(2, 10), eps_grid=(0.5, 1.0, 1.5)):
-    """Best (min_samples, max_eps, score, labels) by silhouette over the grid;
-    the first best with two or more labels wins, else the defaults
-    min_samples=5, max_eps=inf."""
+    """Best (min_samples, max_eps, score, labels) by silhouette over the grid,
+    noise counted as one more cluster; the first best with two or more labels
+    wins, else the defaults min_samples=5, max_eps=inf."""
+    d = pairwise_distances(points)
     best = None
     for ms in min_samples_grid:
         for eps in eps_grid:
-            lab = optics_labels(points, ms, eps)
-            if len(np.unique(lab)) < 2:
-                continue
-            s = silhouette_all(points, lab)
+            lab = optics_labels(points, ms, eps, d)
+            s = silhouette(points, lab, d)
             if s is not None and (best is None or s > best[2]):
                 best = (ms, eps, s, lab)
     if best is None:
-        lab = optics_labels(points, 5, np.inf)
-        best = (5, float("inf"), silhouette_all(points, lab), lab)
+        lab = optics_labels(points, 5, np.inf, d)
+        best = (5, float("inf"), silhouette(points, lab, d), lab)
     return best

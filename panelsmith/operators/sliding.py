@@ -1,10 +1,10 @@
 """The trailing-window market model without copying rows into windows.
 
 Each ticker's rows are partitioned by ticker once and the window sums of
-the OLS fit are range frames over the day number: the window of ``t`` is
-``[t - 84, t]`` days, the fitted returns are the frame ``[t - 84, t - 1]``
+the OLS fit are range frames over a weekday count: the window of ``t`` starts
+``lookback`` weekdays before it, the fitted returns are that frame up to ``t - 1``
 minus its first row (the window's first date has no return inside the
-window), and the ticker is complete when its row count over ``[t - 84, t]``
+window), and the ticker is complete when its row count over the window
 equals the calendar's.  Data moves once (one shuffle by ticker) whatever the
 lookback, instead of one copy per window.
 
@@ -20,14 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelsmith.functions import weekday_key
 from panelsmith.operators.calendar import trading_calendar, window_map
 from panelsmith.operators.returns import panel_returns
 
 
-def _span(lookback: int) -> int:
-    return 7 * (lookback // 5) + lookback % 5
-
-
 def market_on_calendar(calendar: DataFrame, market: DataFrame) -> DataFrame:
     """(date, x_raw, xf, src): the index return on each calendar date, the
     latest non-missing one up to it and the date it comes from.  Calendar-sized."""
@@ -63,11 +60,10 @@ def sliding_market_model(panel: DataFrame, market: DataFrame, lookback: int = 60
     window, equal to the per-window fit of the fan-out plan."""
     if calendar is None:
         calendar = trading_calendar(panel)
-    span = _span(lookback)
     mk = market_on_calendar(calendar, market)
     bounds = window_bounds(calendar, lookback)
     rets = panel_returns(panel, calendar).join(mk.select("date", "xf", "src"), "date", "left")
-    rets = rets.withColumn("_dn", F.datediff("date", F.lit("1970-01-01")))
+    rets = rets.withColumn("_dn", weekday_key("date"))
     ok = F.col("y").isNotNull() & F.col("xf").isNotNull()
     parts = {
         "n": F.when(ok, 1.0).otherwise(0.0),
@@ -78,8 +74,8 @@ def sliding_market_model(panel: DataFrame, market: DataFrame, lookback: int = 60
     }
     rets = rets.select("*", *[v.alias(f"_{k}") for k, v in parts.items()])
     by_ticker = Window.partitionBy("ticker").orderBy("_dn")
-    whole = by_ticker.rangeBetween(-span, 0)
-    before = by_ticker.rangeBetween(-span, -1)
+    whole = by_ticker.rangeBetween(-3 * lookback, 0)
+    before = by_ticker.rangeBetween(-3 * lookback, -1)
     cols = [F.count("*").over(whole).alias("_cnt")]
     for k in parts:
         cols.append((F.sum(f"_{k}").over(before) - F.first(f"_{k}").over(before)).alias(f"w_{k}"))

@@ -54,6 +54,7 @@ JOBS.update({
     "ticker_distance_export": clusters.ticker_distance_export,
     "labelled_distances": clusters.labelled_distances,
     "residual_panel_build": residual_panel.residual_panel_build,
+    "yearly_lookback_panel": residual_panel.yearly_lookback_panel,
 })
 KEYS.update({
     "correlation_matrix": ["as_of", "source", "target"],
@@ -71,6 +72,7 @@ KEYS.update({
     "ticker_distance_export": ["source", "target"],
     "labelled_distances": ["source", "target"],
     "residual_panel_build": ["date", "ticker"],
+    "yearly_lookback_panel": ["date", "ticker"],
 })
 
 from panelsmith.plans import features

@@ -3,9 +3,6 @@ clustering, spectra, embeddings, and the stored residual panel."""
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +10,6 @@ from panelsmith.operators import blocks, clustering, correlation, sliding, windo
 from panelsmith.operators.calendar import trading_calendar
 from panelsmith.operators.returns import panel_returns
 from panelsmith.plans import inputs, store
-from panelsmith.session import checkpoint_root
 from panelsmith.sources.schemas import DISTANCES
 
 LOOKBACK = 60
@@ -35,7 +31,7 @@ def run_on_windows(spark: SparkSession, data_dir: str, window_fn, as_of_dates: D
     extra = inputs.sector_groups(spark, data_dir) if groups else None
     rows, m = blocks.window_blocks(panel, market, model, LOOKBACK, as_of_dates=as_of_dates, extra=extra)
     fn, schema = window_fn
-    return blocks.run_windows(rows, m, fn, schema, LOOKBACK)
+    return blocks.run_windows(rows, m, fn, schema)
 
 
 def _in_sample(spark: SparkSession, data_dir: str, as_of_dates: DataFrame | None = None) -> DataFrame:
@@ -174,16 +170,15 @@ def latest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_distance_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the latest window's distance edge list as one headed CSV folder
+    """Write the latest window's distance edge list as a folder of headed CSV files
     (overwriting the previous export) and return what was written."""
     out_dir = out_dir or distance_export_path(spark, data_dir)
-    latest_distances(spark, data_dir).coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    latest_distances(spark, data_dir).write.mode("overwrite").option("header", True).csv(out_dir)
     return read_distance_csv(spark, out_dir)
 
 
 def distance_export_path(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/distance_export/{tag}"
+    return store.input_path(spark, data_dir, "distance_export")
 
 
 def read_distance_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -202,7 +197,7 @@ def labelled_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = inputs.sector_groups(spark, data_dir)
     labelled = edges.join(groups.select(F.col("ticker").alias("source"), F.col("cluster").alias("source_cluster")),
                           "source")
-    out = f"{checkpoint_root(spark)}/labelled_distances/{os.path.basename(path)}"
+    out = store.input_path(spark, data_dir, "labelled_distances")
     labelled.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

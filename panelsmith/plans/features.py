@@ -7,9 +7,6 @@ same operators through :func:`features_from_panel`.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ from panelsmith.operators import features as feat
 from panelsmith.operators.returns import daily_returns
 from panelsmith.operators.stats import describe
 from panelsmith.plans import inputs, store
-from panelsmith.session import checkpoint_root
+from panelsmith.sources import tables
 
 
 def series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +100,14 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_panel_path(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/feature_panel_v2/{tag}"
+    """Where the panel of the tables as they are now is stored."""
+    inputs_now = [tables.table_location(data_dir, name) for name in ("prices", "tickers")]
+    return f"{store.input_path(spark, data_dir, 'feature_panel')}/{store.input_version(spark, inputs_now)}"
 
 
 def feature_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feature panel once and store it; later runs read it back."""
+    """Build the feature panel once and store it; later runs read it back until
+    the price feed or the security master changes."""
     return store.load_or_build(spark, feature_panel_path(spark, data_dir), lambda: feature_frame(spark, data_dir))
 
 

@@ -14,20 +14,15 @@ from panelsmith.sources.prices import split_feed
 
 
 def price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate the raw feed and store it: the clean panel partitioned by year,
-    the quarantined keys with their reason in a side table."""
+    """Curate the raw feed and store it in one pass, partitioned by status and
+    year: ``clean`` is the panel, ``quarantine`` the other keys with their reason."""
     out = store.job_folder(spark, "price_ingest")
     tagged = split_feed(tables.prices(spark, data_dir), tables.tickers(spark, data_dir))
-    # One pass over the feed: every key is written once, tagged clean or with
-    # its reason, then the two sides are split from the stored table.
-    store.write_partitioned(tagged.withColumn("year", F.year("date")), f"{out}/tagged", ["year"])
-    stored = spark.read.parquet(f"{out}/tagged")
-    clean = stored.filter(F.col("reason").isNull()).drop("reason")
-    stored.filter(F.col("reason").isNotNull()).select(
-        "ticker", "date", "close", "lastupdated", "versions", "reason").write.mode("overwrite").parquet(
-        f"{out}/quarantine")
-    clean.write.mode("overwrite").partitionBy("year").parquet(f"{out}/curated")
-    result = spark.read.parquet(f"{out}/curated").drop("year")
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    tagged = tagged.withColumn("status", status).withColumn("year", F.year("date"))
+    store.write_partitioned(tagged, out, ["status", "year"])
+    stored = spark.read.schema(tagged.schema).parquet(out)
+    result = stored.filter("status = 'clean'").drop("reason", "status", "year")
     store.assert_unique(result, ["ticker", "date"], "curated panel")
     return result
 

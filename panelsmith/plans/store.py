@@ -3,9 +3,12 @@ writes, key checks and the load-or-build pattern."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelsmith.session import scratch_path
+from panelsmith.session import checkpoint_root, scratch_path
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
@@ -13,9 +16,36 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
-    """Write ``df`` as parquet partitioned by ``by``, one file set per partition value."""
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder for what a job keeps about the tables in ``data_dir`` between runs:
+    the same for every way to write the same location."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    full = path.getFileSystem(conf).makeQualified(path).toString()
+    return f"{checkpoint_root(spark)}/{name}/{hashlib.sha1(full.encode()).hexdigest()[:12]}"
+
+
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """A tag that changes when any file under ``paths`` is added, removed or
+    rewritten.  Only names, lengths and times are read, not contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    seen = F.xxhash64("path", "length", "modificationTime")
+    tag = files.agg(F.count("*").alias("n"), F.bit_xor(seen).alias("h")).first()
+    return f"{tag['n']}-{(tag['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite",
+                      only_touched: bool = False) -> None:
+    """Write ``df`` as parquet partitioned by ``by``.
+
+    Rows of one partition value are brought together, but adaptive execution deals
+    a large value to several tasks.  ``only_touched`` replaces the partitions that
+    ``df`` has rows for and leaves the others.
+    """
+    out = df.hint("rebalance", *[F.col(c) for c in by]).write.mode(mode).partitionBy(*by)
+    if only_touched:
+        out = out.option("partitionOverwriteMode", "dynamic")
+    out.parquet(path)
 
 
 class DuplicateKeyError(ValueError):

@@ -1,4 +1,8 @@
-"""Jobs that maintain tables from the price feed incrementally."""
+"""Jobs that maintain tables from the price feed incrementally.
+
+The stream jobs keep their table and progress per input folder, so a later run
+takes up new deliveries only.
+"""
 
 from __future__ import annotations
 
@@ -29,22 +33,22 @@ def price_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = store.job_folder(spark, "stream_ingest")
-    stream = feeds.feed_stream(spark, data_dir)
+    base = store.input_path(spark, data_dir, "stream_ingest")
+    stream = feeds.table_stream(spark, data_dir)
     return feeds.ingest(spark, stream, tables.tickers(spark, data_dir), f"{base}/curated", f"{base}/_checkpoint")
 
 
 def late_restatement_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = store.job_folder(spark, "delivery_monitor")
-    stream = feeds.feed_stream(spark, data_dir)
+    base = store.input_path(spark, data_dir, "delivery_monitor")
+    stream = feeds.table_stream(spark, data_dir)
     d = feeds.record_deliveries(spark, stream, tables.tickers(spark, data_dir), f"{base}/deliveries",
                                 f"{base}/_checkpoint")
     return feeds.restatement_report(d)
 
 
 def incremental_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = store.job_folder(spark, "incremental_residuals")
-    stream = feeds.feed_stream(spark, data_dir)
+    base = store.input_path(spark, data_dir, "incremental_residuals")
+    stream = feeds.table_stream(spark, data_dir)
     return feeds.incremental_residuals(spark, stream, tables.tickers(spark, data_dir),
                                        feeds.market_table(spark, data_dir), f"{base}/curated",
                                        f"{base}/residuals", f"{base}/_checkpoint")

@@ -22,10 +22,17 @@ from panelsmith.sources.schemas import PRICES
 from panelsmith.streaming import upsert
 
 LOOKBACK = 60
-SPAN_DAYS = 84
+DELIVERIES = "ticker string, date date, lastupdated timestamp, delivery_day date"
+RESIDUALS = "date date, ticker string, residual_return double, raw_return double, year int"
 
 
-def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "prices.parquet",
+def table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stream of the ``prices`` table in ``data_dir``, one file or a folder of files."""
+    # Only as a pattern may a stream's path be a single file.
+    return feed_stream(spark, tables.table_location(data_dir, "price[s]"), "*")
+
+
+def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                 max_files: int | None = None) -> DataFrame:
     """A stream of delivery rows from the parquet files matching ``file_glob``
     under ``source_dir`` (declared schema, never inferred)."""
@@ -56,13 +63,16 @@ def record_deliveries(spark: SparkSession, stream: DataFrame, tickers: DataFrame
     (ticker, date, lastupdated): the per-key state of the monitor."""
     def handle(batch: DataFrame, _epoch: int) -> None:
         rows = known_tickers(batch, tickers).select("ticker", "date", "lastupdated").distinct()
-        if store.exists(spark, f"{table}/_SUCCESS"):
-            rows = rows.join(spark.read.parquet(table), ["ticker", "date", "lastupdated"], "left_anti")
         rows = rows.withColumn("delivery_day", F.to_date("lastupdated"))
-        rows.write.mode("append").partitionBy("delivery_day").parquet(table)
+        if store.exists(spark, f"{table}/_SUCCESS"):
+            day = F.to_date("lastupdated")
+            first, last = batch.agg(F.min(day), F.max(day)).first()
+            stored = spark.read.schema(DELIVERIES).parquet(table).filter(F.col("delivery_day").between(first, last))
+            rows = rows.join(stored, ["ticker", "date", "lastupdated"], "left_anti")
+        store.write_partitioned(rows, table, ["delivery_day"], mode="append")
 
     _run(stream, handle, checkpoint)
-    return spark.read.parquet(table)
+    return spark.read.schema(DELIVERIES).parquet(table)
 
 
 def restatement_report(deliveries: DataFrame, late_days: int = 2) -> DataFrame:
@@ -84,9 +94,9 @@ def _curated_for_windows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def affected_as_of(calendar: DataFrame, batch_dates: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
-    """As-of dates whose window holds any of ``batch_dates``: t with
-    t - span <= d <= t, under the current calendar."""
-    span = 7 * (lookback // 5) + lookback % 5
+    """As-of dates whose window may hold any of ``batch_dates``, under the
+    current calendar: up to ``lookback`` weekdays and a weekend later."""
+    span = 7 * (lookback // 5 + 1) + 2
     asof = calendar.filter(F.col("position") >= lookback).select(F.col("date").alias("as_of"))
     reach = batch_dates.select(F.explode(F.sequence("date", F.date_add("date", span))).alias("as_of")).distinct()
     return asof.join(reach, "as_of", "left_semi")
@@ -107,7 +117,7 @@ def incremental_residuals(spark: SparkSession, stream: DataFrame, tickers: DataF
         todo = affected_as_of(cal, spark.read.parquet(dates_dir))
         eligible = cal.filter(F.col("position") >= LOOKBACK).select(F.col("date").alias("as_of"))
         if store.exists(spark, f"{residual_table}/_SUCCESS"):
-            stored = spark.read.parquet(residual_table).select(F.col("date").alias("as_of")).distinct()
+            stored = spark.read.schema(RESIDUALS).parquet(residual_table).select(F.col("date").alias("as_of")).distinct()
             todo = todo.unionByName(eligible.join(stored, "as_of", "left_anti")).distinct()
         todo_dir = store.job_folder(spark, "as_of_todo")
         todo.write.mode("overwrite").parquet(todo_dir)
@@ -117,17 +127,17 @@ def incremental_residuals(spark: SparkSession, stream: DataFrame, tickers: DataF
         _replace_dates(spark, residual_table, fresh, todo, eligible)
 
     _run(stream, handle, checkpoint)
-    return spark.read.parquet(residual_table).drop("year")
+    return spark.read.schema(RESIDUALS).parquet(residual_table).drop("year")
 
 
 def _replace_dates(spark: SparkSession, path: str, fresh: DataFrame, todo: DataFrame, eligible: DataFrame) -> None:
     staged = store.job_folder(spark, "residual_staging")
     fresh.write.mode("overwrite").parquet(staged)
-    fresh = spark.read.parquet(staged)
+    fresh = spark.read.schema(RESIDUALS).parquet(staged)
     if not store.exists(spark, f"{path}/_SUCCESS"):
-        fresh.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+        store.write_partitioned(fresh, path, ["year"])
         return
-    current = spark.read.parquet(path)
+    current = spark.read.schema(RESIDUALS).parquet(path)
     touched = todo.select(F.year("as_of").alias("year")).distinct().unionByName(
         current.select("year").distinct().join(
             current.select("year", F.col("date").alias("as_of")).join(eligible, "as_of", "left_anti")
@@ -138,8 +148,7 @@ def _replace_dates(spark: SparkSession, path: str, fresh: DataFrame, todo: DataF
     merged = keep.unionByName(fresh.select(*keep.columns))
     out = store.job_folder(spark, "residual_merged")
     merged.write.mode("overwrite").parquet(out)
-    (spark.read.parquet(out).repartition("year").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
+    store.write_partitioned(spark.read.schema(RESIDUALS).parquet(out), path, ["year"], only_touched=True)
 
 
 def market_table(spark: SparkSession, data_dir: str) -> DataFrame:

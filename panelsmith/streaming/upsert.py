@@ -23,6 +23,8 @@ from panelsmith.plans import store
 from panelsmith.sources.prices import known_tickers
 
 COLUMNS = ["ticker", "date", "close", "closeunadj", "volume", "marketcap", "in_universe", "lastupdated"]
+STORED = ("ticker string, date date, close double, closeunadj double, volume double, marketcap double, "
+          "in_universe boolean, lastupdated timestamp, deleted boolean, year int")
 
 
 def newest(rows: DataFrame) -> DataFrame:
@@ -43,8 +45,7 @@ def prepare_batch(batch: DataFrame, tickers: DataFrame) -> DataFrame:
 
 def create(spark: SparkSession, path: str, rows: DataFrame, tickers: DataFrame) -> None:
     """Store the curated table of ``rows`` at ``path`` (replacing it)."""
-    (prepare_batch(rows, tickers).repartition("year").write.mode("overwrite")
-        .partitionBy("year").parquet(path))
+    store.write_partitioned(prepare_batch(rows, tickers), path, ["year"])
 
 
 def merge(spark: SparkSession, path: str, batch: DataFrame, tickers: DataFrame) -> None:
@@ -52,22 +53,21 @@ def merge(spark: SparkSession, path: str, batch: DataFrame, tickers: DataFrame)
     fresh = prepare_batch(batch, tickers)
     staging = store.job_folder(spark, "upsert_staging")
     fresh.write.mode("overwrite").parquet(staging)
-    fresh = spark.read.parquet(staging)
+    fresh = spark.read.schema(STORED).parquet(staging)
     if not store.exists(spark, f"{path}/_SUCCESS"):
-        fresh.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+        store.write_partitioned(fresh, path, ["year"])
         return
     years = fresh.select("year").distinct()
-    current = spark.read.parquet(path).join(years, "year", "left_semi")
+    current = spark.read.schema(STORED).parquet(path).join(years, "year", "left_semi")
     both = current.select(*COLUMNS, "deleted", "year").unionByName(fresh.select(*COLUMNS, "deleted", "year"))
     payload = F.struct(*[F.col(c) for c in [*COLUMNS[2:], "deleted"]])
     merged = both.groupBy("ticker", "date", "year").agg(F.max_by(payload, F.col("lastupdated")).alias("r"))
     merged = merged.select("ticker", "date", *[F.col(f"r.{c}").alias(c) for c in [*COLUMNS[2:], "deleted"]], "year")
     merged_dir = store.job_folder(spark, "upsert_merged")
     merged.write.mode("overwrite").parquet(merged_dir)
-    (spark.read.parquet(merged_dir).repartition("year").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
+    store.write_partitioned(spark.read.schema(STORED).parquet(merged_dir), path, ["year"], only_touched=True)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The live rows of the stored table."""
-    return spark.read.parquet(path).filter(~F.col("deleted")).select(*COLUMNS)
+    return spark.read.schema(STORED).parquet(path).filter(~F.col("deleted")).select(*COLUMNS)

@@ -92,3 +92,14 @@ def test_optics_finds_dense_groups():
     labels = kernels.optics_labels(pts, 3, 1.0)
     assert len(set(labels[:10])) == 1 and len(set(labels[10:20])) == 1 and labels[0] != labels[10]
     assert labels[20] == -1
+
+
+def test_optics_search_finds_groups_of_different_density():
+    rng = np.random.default_rng(3)
+    centres, spread = [(0, 0), (4, 0), (0, 4)], [0.02, 0.08, 0.2]
+    pts = np.vstack([rng.normal(c, s, size=(20, 2)) for c, s in zip(centres, spread)] + [[[9.0, 9.0]], [[-7.0, 8.0]]])
+    _, _, score, labels = kernels.optics_search(pts)
+    common = [np.bincount(labels[20 * g : 20 * g + 20] + 1).argmax() - 1 for g in range(3)]
+    assert len(set(common)) == 3 and -1 not in common and score > 0.6
+    assert all((labels[20 * g : 20 * g + 20] == common[g]).mean() >= 0.8 for g in range(3))
+    assert set(labels[60:]) == {-1}
