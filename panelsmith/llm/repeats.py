@@ -91,6 +91,19 @@ def marks(raw: bytes, length: int) -> tuple[dict[str, np.ndarray], np.ndarray, n
     return rows, far, hashes.at(far, length).view(np.int64)
 
 
+def repeats_within(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first, alone, runs, lengths) of one text's rising ``starts``.
+
+    ``first`` has an index for each distinct hash and ``alone`` tells whether the text
+    holds it once.  All other starts repeat whatever other texts hold; they are given
+    as ``runs`` of neighbours, so a text that repeats a short phrase has few rows.
+    """
+    _, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    known = starts[counts[which] > 1]
+    edges = np.flatnonzero(np.diff(known, prepend=-2) > 1)
+    return first, counts == 1, known[edges], np.diff(edges, append=len(known))
+
+
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
@@ -112,8 +125,8 @@ class _Run:
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, at): starts of repeated strings whose bytes together are all bytes
-    of repeated strings.  ``doc_id`` must be unique."""
+    """(doc_id, at, run): runs of neighbouring starts of repeated strings, whose bytes
+    together are all bytes of repeated strings.  ``doc_id`` must be unique."""
 
     names = ("at", "gap", "ahead", "part", "full", "own")
 
@@ -126,7 +139,9 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     continue
                 rows, far, hashes = marks(raw, length)
                 run.add(len(rows["at"]), doc_id, *(rows[name] for name in names))
-                run.add(len(far), doc_id, far, 0, 0, 0, hashes, False)
+                first, alone, known, lengths = repeats_within(far, hashes)
+                run.add(len(first), doc_id, far[first], 0, 0, 0, hashes[first], alone)
+                run.add(len(known), doc_id, known, -lengths, 0, 0, 0, False)
                 yield from run.full()
             yield from run.full(0)
 
@@ -174,20 +189,23 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     near = having(docs.select("doc_id", "text"), "doc_id", stretches.select(F.col("doc_id").alias("key")))
     single = near.join(stretches, "doc_id").mapInPandas(looked_up, "doc_id long, at int, full long, open boolean")
-    single = store(single.unionByName(far.select("doc_id", "at", "full", F.lit(True).alias("open"))), "single-starts")
+    single = store(single.unionByName(far.select("doc_id", "at", "full", F.col("own").alias("open"))), "single-starts")
     same = single.groupBy("full").agg(F.count("*").alias("n"), F.max("open").alias("open")).filter("n > 1 and open")
     found = single.filter("open").join(store(same.select("full"), "repeated"), "full", "left_semi")
-    return left.filter("whole").select("doc_id", "at").unionByName(found.select("doc_id", "at"))
+    alone = left.filter("whole").select("doc_id", "at").unionByName(found.select("doc_id", "at"))
+    known = rows.filter("gap < 0").select("doc_id", "at", (-F.col("gap")).alias("run"))
+    return alone.withColumn("run", F.lit(1)).unionByName(known)
 
 
-def cut(raw: bytes, starts: np.ndarray, length: int = LENGTH) -> tuple[bytes, int, int]:
-    """(what is left, removed bytes, removed runs) without the strings at ``starts``."""
+def cut(raw: bytes, starts: np.ndarray, runs: np.ndarray, length: int = LENGTH) -> tuple[bytes, int, int]:
+    """(what is left, removed bytes, removed runs) without the strings that begin at
+    ``starts`` and, for each, at as many places in a row as ``runs`` says."""
     edges = np.zeros(len(raw) + 1, np.int64)
     np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + length, -1)
+    np.add.at(edges, starts + runs - 1 + length, -1)
     gone = np.cumsum(edges[:-1]) > 0
-    runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
-    return np.frombuffer(raw, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
+    spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
+    return np.frombuffer(raw, np.uint8)[~gone].tobytes(), int(gone.sum()), spans
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -199,20 +217,22 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     the removed runs.  NULL is the empty text; texts under ``length`` bytes stay whole.
     """
     starts = store(repeated_starts(docs, length), "removed-starts")
-    per = starts.groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+    per = starts.groupBy("doc_id").agg(F.collect_list(F.struct("at", "run")).alias("own"))
+    per = per.select("doc_id", F.col("own.at").alias("starts"), F.col("own.run").alias("runs"))
 
     def removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["starts"]):
+            for doc_id, text, *own in zip(batch["doc_id"], batch["text"], batch["starts"], batch["runs"]):
                 raw = _bytes(text)
-                rows.append((doc_id, *cut(raw, np.asarray(own, np.int64), length), len(raw)))
+                rows.append((doc_id, *cut(raw, *(np.asarray(o, np.int64) for o in own), length), len(raw)))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_removed", "n_spans", "n_bytes"])
 
     texts = docs.select("doc_id", "text")
     marked = mark_keys(texts, F.col("doc_id"), key_filter(starts.select(F.col("doc_id").alias("key"))))
     changed = marked.filter("found").drop("found").join(per, "doc_id", "left")
-    changed = changed.withColumn("starts", F.coalesce("starts", F.array().cast("array<int>")))
+    none = F.array().cast("array<int>")
+    changed = changed.withColumns({name: F.coalesce(name, none) for name in ("starts", "runs")})
     changed = changed.mapInPandas(removed, "doc_id long, kept binary, n_removed long, n_spans long, n_bytes long")
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     same = marked.filter(~F.col("found")).select(

@@ -27,6 +27,8 @@ def texts():
     near[50] = "changed"
     rows = [None, "", " \t\n", "one", "one", base, base.replace(" ", "\n "), " ".join(near), passage * 3]
     rows += [made_text(rng, 40) + " " + passage + " " + made_text(rng, 60), made_text(rng, 30) + " é " + passage, "a" * 900]
+    # Short phrases said over and over, and texts that hold 400 bytes of them just once.
+    rows += ["a" * 400, "ab " * 300, ("b a" * 134)[:400], made_text(rng, 20) + " xyzw" * 250]
     return rows + [made_text(rng, 80) for _ in range(20)]
 
 
@@ -56,7 +58,7 @@ def test_repeats_match_brute_force(docs, texts):
     got = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
     for i, b in enumerate(raw):
         starts = np.array([k for k in range(len(b) - 399) if count[b[k : k + 400]] > 1], np.int64)
-        kept, removed, runs = repeats.cut(b, starts)
+        kept, removed, runs = repeats.cut(b, starts, np.ones_like(starts))
         assert (bytes(got[i].kept), got[i].n_removed, got[i].n_spans, got[i].n_bytes) == (kept, removed, runs, len(b))
 
 
