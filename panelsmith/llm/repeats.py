@@ -83,8 +83,9 @@ def marks(raw: bytes, length: int) -> tuple[dict[str, np.ndarray], np.ndarray, n
         "part": parts.view(np.int64), "full": hashes.at(at, length).view(np.int64),
         "own": (ahead == 0) | (at == end),
     }
-    # Starts with none singled out within reach: between two rows that lie far apart.
-    wide = np.flatnonzero((rows["gap"] > reach) | ~near)
+    # Starts with none singled out within reach: they end up to ``gap`` before a row, which
+    # itself can lie ``ahead`` before the next one singled out.
+    wide = np.flatnonzero(rows["gap"] + ahead - 1 > reach)
     spans = [np.arange(at[i] - rows["gap"][i] + 1, at[i] + 1) for i in wide]
     far = np.concatenate([np.zeros(0, np.int64), *spans])
     far = far[distance(far) > reach]

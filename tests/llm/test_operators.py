@@ -52,7 +52,7 @@ def test_exact_groups(docs, texts):
         assert (got[i].keep_id, got[i].group_size, got[i].kept, got[i].text_sha256) == (keep, len(same), keep == i, sha(t.encode()))
 
 
-def test_repeats_match_brute_force(docs, texts):
+def check_repeats(docs, texts):
     raw = [(t or "").encode() for t in texts]
     count = Counter(b[i : i + 400] for b in raw for i in range(len(b) - 399))
     got = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
@@ -62,6 +62,29 @@ def test_repeats_match_brute_force(docs, texts):
         assert (bytes(got[i].kept), got[i].n_removed, got[i].n_spans, got[i].n_bytes) == (kept, removed, runs, len(b))
 
 
+def test_repeats_match_brute_force(docs, texts):
+    check_repeats(docs, texts)
+
+
+def test_repeats_that_end_near_a_texts_end(spark):
+    """No start is singled out in the 300 bytes around the last full-length start."""
+    rng = random.Random(9)
+
+    def quiet(n):
+        text = made_text(rng, 4)[:16]
+        while len(text) < n:
+            more = text + rng.choice("abcdefghij")
+            if repeats.Hashes(more[-16:].encode()).every(16)[0] >= 2**64 // repeats.SPACING:
+                text = more
+        return text
+
+    texts = []
+    for tail in (150, 175, 200, 225, 249):
+        passage = made_text(rng, 120)[:500] + quiet(300) + made_text(rng, 80)[: 300 - tail]
+        texts += [made_text(rng, 30) + passage + made_text(rng, 80)[:tail], made_text(rng, 40) + passage + made_text(rng, 150)]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
 def test_near_groups_match_brute_force(docs, texts):
     numbers = near_dedup._Numbers()
     sets = [set(near_dedup.shingles(near_dedup.word_numbers(t or "", numbers)).tolist()) for t in texts]
