@@ -2,8 +2,8 @@
 
 A mask lays over a window of words and ignores some of them, so a window with
 changed words still has the same hash under some mask.  Windows of documents
-meet those of benchmark items by hash; around each hit, the aligned words are
-then compared one by one.
+meet those of benchmark items by hash; every aligned passage that contains such a
+window is then compared word by word.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from panelsmith.llm.tables import TERM, only_ids, store, table
 
-#: 1 marks a word that counts, 0 one that may differ.
-MASKS = ("11101100101", "10011010111", "11010011101")
+#: 1 marks a word that counts, 0 one that may differ.  Wherever two of ``OVERLAP`` words
+#: are changed, one of these fits between them at some place.
+MASKS = ("11101011001", "10011110101", "11010001111")
 #: Aligned words that are compared around a hit, and how many of them must agree.
 OVERLAP = 13
 AGREE = 0.8
@@ -68,12 +69,12 @@ def leaks(
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
     )
-    last = F.size("words") - overlap
+    # The passages that contain a window start between these two places.
+    first = F.greatest(F.lit(0), F.col("at") + len(masks[0]) - overlap)
+    last = F.least("at", F.size("words") - overlap)
     keys = _windows(items, masks, items.columns).select(
-        "seed", "item_id", "n_items",
-        # The compared stretch starts at the window, or earlier near the item's end.
-        (F.least("at", last) - F.col("at")).alias("shift"),
-        F.slice("words", F.least("at", last) + 1, overlap).alias("wanted"),
+        "seed", "item_id", "n_items", (first - F.col("at")).alias("shift"),
+        F.slice("words", first + 1, last - first + overlap).alias("around"),
     )
     parts = max(1, -(-keys.count() // PART))
     texts = docs.select("doc_id", _words().alias("words"))
@@ -83,7 +84,11 @@ def leaks(
         return (
             _windows(texts, masks, ["doc_id"])
             .join(F.broadcast(some), "seed")
-            .select("doc_id", "item_id", "n_items", (F.col("at") + F.col("shift")).alias("begin"), "wanted")
+            .withColumn("k", F.explode(F.sequence(F.lit(0), F.size("around") - overlap)))
+            .select(
+                "doc_id", "item_id", "n_items", (F.col("at") + F.col("shift") + F.col("k")).alias("begin"),
+                F.slice("around", F.col("k") + 1, overlap).alias("wanted"),
+            )
         )
 
     hits = reduce(DataFrame.unionByName, map(joined, range(parts))).filter("begin >= 0").distinct()

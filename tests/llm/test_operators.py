@@ -117,6 +117,27 @@ def test_leaks_bear_changed_words(spark, docs):
     assert {(r.doc_id, r.item_id, r.n_items) for r in found} == {(2, 7, 2), (3, 7, 2)}
 
 
+def test_leaks_with_any_two_changed_words(spark):
+    rng = random.Random(11)
+    item = made_text(rng, 40).split()
+    passages, want = {}, set()
+    for a in range(13):
+        for b in range(a):
+            changed = item[14:27]
+            changed[a] = changed[b] = "other"
+            words = made_text(rng, 20).split() + changed + made_text(rng, 20).split()
+            # Word 14 of the item is word 20 here.
+            same = [i >= 6 and i - 6 < len(item) and w == item[i - 6] for i, w in enumerate(words)]
+            begins = [i for i in range(6, 34) if sum(same[i : i + 13]) >= 11]
+            want.add((len(passages), begins[0], begins[-1] + 13 - begins[0]))
+            passages[len(passages)] = " ".join(words)
+    found = decontamination.leaks(
+        spark.createDataFrame(list(passages.items()), "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == want
+
+
 def test_mix_meets_targets(spark, docs):
     rng = random.Random(2)
     rows = [(i, made_text(rng, rng.randint(50, 400)), rng.choice(["x", "x", "x", "y", None])) for i in range(300)]
