@@ -3,8 +3,9 @@
 Every distinct run of five words is an element with a weight.  Elements arrive at
 the registers of a signature as Poisson processes whose rate is the weight, and a
 register keeps the first to arrive; two texts agree in a register with the
-probability Jaccard similarity of their weights (Ertl 2020).  Texts that agree in
-a band of registers are compared exactly.
+probability Jaccard similarity of their weights (Ertl 2020).  All weights are one,
+however often a text repeats a run, because texts that agree in a band of registers
+are then compared by their distinct runs.
 """
 
 from __future__ import annotations
@@ -108,8 +109,8 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 bands.append(None)
                 continue
             digests.append(hashlib.blake2b(words.tobytes(), digest_size=16).hexdigest())
-            elements, counts = np.unique(shingles(words), return_counts=True)
-            registers = signature(elements, 1 + np.log(counts), BANDS * BAND).reshape(BANDS, BAND)
+            elements = np.unique(shingles(words))
+            registers = signature(elements, np.ones(len(elements)), BANDS * BAND).reshape(BANDS, BAND)
             keys = np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND):
                 keys = _mixed(keys + registers[:, k])

@@ -95,6 +95,17 @@ def test_near_groups_match_brute_force(docs, texts):
             assert (got[i] == got[j]) == (alike or i == j)
 
 
+def test_near_copies_with_repeated_passages(spark):
+    """One text of each pair says half of its words 50 times, the other once."""
+    rng = random.Random(12)
+    rows = []
+    for i in range(0, 200, 2):
+        often, once, more = made_text(rng, 50), made_text(rng, 50), made_text(rng, 16)
+        rows += [(i, f"{' '.join([often] * 50)} {once}"), (i + 1, f"{often} {once} {more}")]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == got[i + 1] for i in range(0, 200, 2))
+
+
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(1)
     a, b = (rng.integers(1, 2**62, 400).astype(np.uint64) for _ in range(2))
