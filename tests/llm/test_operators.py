@@ -234,6 +234,19 @@ def test_licences(spark):
     assert [(r.doc_id, r.license, r.n_lines, r.line) for r in found] == [(1, "MIT", 1, 2)]
 
 
+def test_licences_across_and_inside_lines(spark):
+    """Notices are made up around the licences' own words."""
+    full = dict(licenses.TEMPLATES[16:])
+    rng = random.Random(13)
+    rows = [(1, "Copyright 2020 Jane Roe. Licensed under the Apache License, Version 2.0.", "Apache-2.0", 0)]
+    rows += [(2, "Some words.\nMore words. Released under\nthe MIT License. And more.", "MIT", 1)]
+    rows += [(3, f"{made_text(rng, 30)}\n{full['MIT']}", "MIT", 1), (4, " ".join(full["MIT"].split()), "MIT", 0)]
+    for i, (name, text) in enumerate(full.items()):
+        rows.append((10 + i, f"{made_text(rng, 30)}\n{text}\n{made_text(rng, 30)}", name, 1))
+    found = licenses.notices(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.n_lines, r.line) for r in found} == {(i, name, 1, line) for i, _, name, line in rows}
+
+
 def test_chats_read_back(spark):
     """The chats are made up; some imitate the template's marks."""
     rng = random.Random(8)
