@@ -34,18 +34,18 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def key_filter(keys: DataFrame) -> DataFrame:
-    """A bitmap over the hashes of the column ``key``.  Its size is fixed, so it
-    may be broadcast; keys that share a bit only let some extra rows through."""
-    slot = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
+def key_filter(keys: DataFrame, size: int = FILTER_BITS) -> DataFrame:
+    """A bitmap over the hashes of the column ``key``.  Its ``size`` in bits is fixed, so
+    it may be broadcast; keys that share a bit only let some extra rows through."""
+    slot = F.pmod(F.xxhash64("key"), F.lit(size))
     return keys.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
 
 
-def mark_keys(rows: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
+def mark_keys(rows: DataFrame, key: Column, bitmap: DataFrame, size: int = FILTER_BITS) -> DataFrame:
     """``rows`` with ``found``: false when ``key`` is surely not in the bitmap."""
-    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    slot = F.pmod(F.xxhash64(key), F.lit(size))
     at = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
