@@ -91,62 +91,83 @@ def sketches(elements: np.ndarray, similar: int = SIMILAR) -> list[tuple[int, np
     return made + crowded
 
 
-def _each_set(rows: Callable[[int, np.ndarray], tuple], columns: list[str]) -> Callable:
+def _sketched(similar: int) -> Callable:
     def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = _Numbers()
         for batch in batches:
-            made = [rows(i, shingle_set(t, numbers)) for i, t in zip(batch["doc_id"], batch["text"])]
-            yield pd.DataFrame(made, columns=columns)
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                elements = shingle_set(text, numbers)
+                digest = hashlib.blake2b(elements.tobytes(), digest_size=16).hexdigest()
+                made = sketches(elements, similar) if len(elements) else [(None, elements, 0)]
+                rows += [
+                    (doc_id, len(elements), digest, k == 0, layout, changed, used.view(np.int64))
+                    for k, (layout, used, changed) in enumerate(made)
+                ]
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "own", "layout", "changed", "cells"])
 
     return over
 
 
-def _sized(doc_id: int, elements: np.ndarray) -> tuple:
-    return doc_id, len(elements), hashlib.blake2b(elements.tobytes(), digest_size=16).hexdigest()
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    numbers = _Numbers()
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(t, numbers).view(np.int64) for t in batch["text"]]})
 
 
-def _listed(doc_id: int, elements: np.ndarray) -> tuple:
-    return doc_id, elements.view(np.int64)
+def _kept_cells(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(key, node, size, alone): the cells by which a set can meet a similar one.
 
-
-def _counted(similar: int) -> Callable:
-    def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = _Numbers()
-        for batch in batches:
-            used = [u for t in batch["text"] for _, u, _ in sketches(shingle_set(t, numbers), similar)]
-            keys, n = np.unique(np.concatenate(used), return_counts=True)
-            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
-
-    return over
+    Of its used cells a set leaves out the most frequent, as many as it has to spare; those
+    that no other set has can't meet anyone.  ``alone`` is their share in thousandths.
+    """
+    cells = F.explode("cells").alias("key")
+    shared = store(sketched.select(cells).groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "shared-cells")
+    placed = sketched.select("doc_id", "size", "layout", "changed", F.size("cells").alias("used"), cells)
+    placed = mark_keys(placed, F.col("key"), key_filter(shared, SHARED_BITS), SHARED_BITS).filter("found").drop("found")
+    placed = placed.join(shared, "key").join(nodes.select(F.col("node").alias("doc_id")), "doc_id")
+    of_set = Window.partitionBy("doc_id", "layout")
+    rank = F.row_number().over(of_set.orderBy(F.desc("n"), "key"))
+    alone = ((F.col("used") - F.count("*").over(of_set)) * 1000 / F.col("used")).cast("int")
+    placed = placed.withColumn("rank", rank).withColumn("alone", alone)
+    return placed.filter("rank > used - changed - 1").select("key", F.col("doc_id").alias("node"), "size", "alone")
 
 
-def _placed(similar: int) -> Callable:
-    def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = _Numbers()
-        for batch in batches:
-            ids, made = [], []
-            for i, text in zip(batch["doc_id"], batch["text"]):
-                for sketch in sketches(shingle_set(text, numbers), similar):
-                    ids.append(i)
-                    made.append(sketch)
-            sizes = [len(used) for _, used, _ in made]
-            yield pd.DataFrame({
-                "doc_id": np.repeat(np.array(ids, np.int64), sizes),
-                "layout": np.repeat(np.array([layout for layout, _, _ in made], np.int32), sizes),
-                "spare": np.repeat(np.array([len(used) - changed - 1 for _, used, changed in made], np.int32), sizes),
-                "key": np.concatenate([used for _, used, _ in made]).view(np.int64),
-            })
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with ``common``, their common shingles."""
+    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
+    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+    both = pairs.join(one, "a").join(two, "b")
+    return both.select(
+        "a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes")
+    )
 
-    return over
 
+def _far_pairs(large: DataFrame, met: DataFrame, labels: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """Pairs of large buckets that may be similar though only one of them is linked to the head.
 
-def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs (a, b) that are similar indeed."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    either = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(one, "a").join(two, "b").filter(common * 100 >= either * similar).select("a", "b")
+    Two texts differ at least in the shingles that only one text has, and in as many of the
+    head's as one of them lacks more than the other.  Copies of one text with separate
+    edits differ too much by these counts alone, so hardly a pair of them is left.
+    """
+    named = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    main = named.filter("node = head").select("head", F.col("label").alias("main"))
+    named = named.join(main, "head")
+    heads = named.filter("label != main").select("head").distinct()
+    named = store(named.join(heads, "head", "left_semi"), "large-labels")
+    each = sets.join(named.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    once = each.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("node")).filter("n = 1")
+    own = once.groupBy("node").agg(F.count("*").alias("own"))
+    to_head = met.select(F.col("a").alias("head"), F.col("b").alias("node"), "common").unionByName(
+        met.filter("a < b").select(F.col("b").alias("head"), F.col("a").alias("node"), "common"))
+    named = named.join(own, "node", "left").join(to_head, ["head", "node"]).withColumn("own", F.coalesce("own", F.lit(0)))
+    named = store(named, "large-counts")
+    rest = named.filter("label != main").select("head", *(F.col(c).alias(f"{c}_b") for c in ("node", "label", "size", "own", "common")))
+    differ = F.col("own") + F.col("own_b") + F.abs(F.col("common") - F.col("common_b"))
+    near = differ * (100 + similar) <= (F.col("size") + F.col("size_b")) * (100 - similar)
+    far = rest.join(named, (rest["head"] == named["head"]) & (F.col("label") != F.col("label_b")) & near)
+    return far.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
 def similar_texts(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
@@ -159,46 +180,36 @@ def similar_texts(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """
     ship_code()
     docs = docs.select("doc_id", "text")
-    sized = store(docs.mapInPandas(_each_set(_sized, ["doc_id", "n_shingles", "digest"]), "doc_id long, n_shingles long, digest string"), "set-sizes")
+    schema = "doc_id long, size long, digest string, own boolean, layout int, changed int, cells array<long>"
+    sketched = store(docs.mapInPandas(_sketched(similar), schema), "sketches")
+    sized = sketched.filter("own").select("doc_id", F.col("size").alias("n_shingles"), "digest")
     # Texts with equal sets are one node from here on.
-    nodes = sized.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"))
-    nodes = store(nodes, "distinct-sets")
-
-    shared = docs.mapInPandas(_counted(similar), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    shared = store(shared.filter("n > 1"), "shared-cells")
-    placed = docs.mapInPandas(_placed(similar), "doc_id long, layout int, spare int, key long")
-    placed = mark_keys(placed, F.col("key"), key_filter(shared, SHARED_BITS), SHARED_BITS).filter("found").drop("found")
-    placed = placed.join(shared, "key").join(nodes.select(F.col("node").alias("doc_id"), "size"), "doc_id")
-    of_set = Window.partitionBy("doc_id", "layout")
-    # Cells of no other text count as kept; the most frequent ones are left out.
-    kept = F.row_number().over(of_set.orderBy(F.desc("n"), "key")) > F.col("spare")
-    buckets = store(placed.withColumn("kept", kept).filter("kept").select("key", F.col("doc_id").alias("node"), "size"), "kept-cells")
-
-    heads = buckets.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("node", "size")).alias("head")).filter("members > 1")
-    met = store(buckets.join(heads.select("key", "members", F.col("head.node").alias("head")), "key"), "met-cells")
-    small = met.filter(F.col("members") <= SMALL).select("key", "node", "size")
-    alike = F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * similar
+    nodes = store(sized.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "distinct-sets")
+    buckets = store(_kept_cells(sketched, nodes), "kept-cells")
+
+    # The head of a bucket is the text with the least of its own, most often the original.
+    heads = buckets.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("alone", "node")).alias("head"))
+    heads = heads.filter("members > 1").select("key", "members", F.col("head.node").alias("head"))
+    shared = store(buckets.join(heads, "key"), "shared-buckets")
+    small = shared.filter(F.col("members") <= SMALL).select("key", "node", "size")
     other = small.select("key", F.col("node").alias("b"), F.col("size").alias("size_b"))
+    alike = F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * similar
     pairs = small.join(other, "key").filter((F.col("node") < F.col("b")) & alike).select(F.col("node").alias("a"), "b")
-    # All pairs of a large bucket also meet under its smallest member, once.
-    large = store(met.filter(F.col("members") > SMALL).select("head", "node", "size").distinct(), "large-buckets")
-    star = large.filter("node != head").select(F.col("head").alias("a"), F.col("node").alias("b"))
-    pairs = store(pairs.unionByName(star).distinct(), "pairs")
+    # All members of large buckets with one head meet once, not once for each cell.
+    large = store(shared.filter(F.col("members") > SMALL).select("head", "node", "size").distinct(), "large-buckets")
+    star = large.select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b"))
+    pairs = pairs.unionByName(star).distinct()
+    pairs = store(pairs, "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = store(only_ids(docs, ends).mapInPandas(_each_set(_listed, ["doc_id", "shingles"]), "doc_id long, shingles array<long>"), "sets")
-    links = store(_verified(pairs, sets, similar), "links")
+    sets = store(only_ids(docs, ends).mapInPandas(_listed, "doc_id long, shingles array<long>"), "sets")
+    met = store(_verified(pairs, sets), "met")
+    enough = F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * similar
+    links = met.filter(enough & (F.col("a") < F.col("b"))).select("a", "b")
     labels = components(links)
-
-    # Whoever is not linked to the smallest member meets all others outside its component.
-    named = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    named = store(named, "large-labels")
-    main = named.filter("node = head").select("head", F.col("label").alias("main"))
-    rest = named.join(main, "head").filter("label != main").select("head", *(F.col(c).alias(f"{c}_b") for c in ("node", "label", "size")))
-    more = rest.join(named, "head").filter((F.col("label") != F.col("label_b")) & alike)
-    more = more.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-    more = store(more.join(pairs, ["a", "b"], "left_anti"), "more-pairs")
+    more = _far_pairs(large, met, labels, sets, similar).join(pairs, ["a", "b"], "left_anti")
+    more = store(_verified(more, sets).filter(enough).select("a", "b"), "more-links")
     if more.limit(1).count():
-        labels = components(links.unionByName(_verified(more, sets, similar)))
+        labels = components(links.unionByName(more))
 
     classes = nodes.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("label"))
     return sized.join(classes, "digest", "left").select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
