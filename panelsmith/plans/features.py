@@ -2,7 +2,7 @@
 
 The grouping here is the sector stand-in (each ticker's sector rank); the
 stored residual panel carries the signed-correlation clusters and feeds the
-same operators through :func:`features_from_panel`.
+same operators through :func:`signed_cluster_series`.
 """
 
 from __future__ import annotations
@@ -99,10 +99,14 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_panel(series(spark, data_dir))
 
 
+def input_tag(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("prices", "tickers")) -> str:
+    """A tag of the named tables as they are now."""
+    return store.input_version(spark, [tables.table_location(data_dir, name) for name in names])
+
+
 def feature_panel_path(spark: SparkSession, data_dir: str) -> str:
     """Where the panel of the tables as they are now is stored."""
-    inputs_now = [tables.table_location(data_dir, name) for name in ("prices", "tickers")]
-    return f"{store.input_path(spark, data_dir, 'feature_panel')}/{store.input_version(spark, inputs_now)}"
+    return f"{store.input_path(spark, data_dir, 'feature_panel')}/{input_tag(spark, data_dir)}"
 
 
 def feature_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,16 +115,15 @@ def feature_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.load_or_build(spark, feature_panel_path(spark, data_dir), lambda: feature_frame(spark, data_dir))
 
 
-def features_from_panel(residual_panel: DataFrame) -> DataFrame:
-    """Feature panel from a stored residual panel (date, ticker, cluster,
-    raw_return): the clusters are the panel's own labels."""
-    rets = residual_panel.select("ticker", "date", "cluster", F.col("raw_return").alias("simple_return"))
-    return feat.feature_panel(feat.cluster_returns(rets, None))
+def signed_cluster_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date, cluster, 1d_ret, n): the stored residual panel's own SPONGE labels group the
+    tickers' raw returns."""
+    from panelsmith.plans.residual_panel import residual_panel_build
+
+    panel = residual_panel_build(spark, data_dir)
+    return feat.cluster_returns(panel.select("ticker", "date", "cluster", F.col("raw_return").alias("simple_return")), None)
 
 
 def signed_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature panel over the signed-correlation clusters: the stored
-    residual panel's own SPONGE labels group the tickers' raw returns."""
-    from panelsmith.plans.residual_panel import residual_panel_build
-
-    return features_from_panel(residual_panel_build(spark, data_dir))
+    """The feature panel over the signed-correlation clusters."""
+    return feat.feature_panel(signed_cluster_series(spark, data_dir))

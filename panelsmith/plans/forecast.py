@@ -3,6 +3,8 @@ models, random search and the full backtest of the four model families."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,13 @@ from panelsmith.functions import clip
 from panelsmith.operators import backtest as bt
 from panelsmith.operators import folds as fo
 from panelsmith.operators import models as mo
-from panelsmith.operators import search
-from panelsmith.operators.features import FEATURES, LAGS
-from panelsmith.plans import features, store
+from panelsmith.operators import search, tuning
+from panelsmith.operators.features import FEATURES, LAGS, feature_panel
+from panelsmith.plans import features, results, store
 
 FOLD_LENGTH = 250
 ALPHA, L1_RATIO = 0.001, 0.5
+MODELS = ["eNet", "eNetPCA", "RF", "RF_FS"]
 
 
 def model_matrix_from(panel: DataFrame, use_lags: bool = True) -> DataFrame:
@@ -103,117 +106,25 @@ def forecast_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- walk-forward search
 
-PREDICTION_SCHEMA = ("model string, fold int, date date, cluster int, prediction double, "
-                     "target double, val_mse double")
-FAMILY = {"eNet": "elastic_net", "eNetPCA": "elastic_net", "RF": "forest", "RF_FS": "forest"}
-
-
-def _forest_from(params: dict) -> object:
-    return mo.forest(num_trees=int(params["n_estimators"]), depth=int(params["max_depth"]),
-                     subset=params["max_features"],
-                     min_weight=float(params["min_weight_fraction_leaf"]))
-
-
-def _prepare(model: str, fit_rows: DataFrame, pred_rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Scale (and for eNetPCA project) once per training set: statistics from
-    ``fit_rows``; the assembled rows of both sides are cached for all the
-    candidates fitted on them."""
-    both = fit_rows.withColumn("role", F.lit("train")).unionByName(pred_rows.withColumn("role", F.lit("test")))
-    scaled = mo.robust_scale(both, FEATURES)
-    if model == "eNetPCA":
-        scaled, cols = _pca_columns(mo.pca_scores(scaled, FEATURES))
-    else:
-        cols = FEATURES
-    return mo.assemble(scaled, cols).cache(), cols
-
-
-def _fit_predict(model: str, params: dict, data: DataFrame, cols: list[str]) -> DataFrame:
-    """Fit one candidate on the prepared train rows and predict the others."""
-    train = data.filter(F.col("role") == "train")
-    test = data.filter(F.col("role") == "test")
-    if FAMILY[model] == "elastic_net":
-        est = mo.spark_elastic_net(float(params["alpha"]), float(params["l1_ratio"]), mo.label_std(train))
-        return est.fit(train).transform(test).select(*mo.KEY, "prediction", "target")
-    est = _forest_from(params)
-    if model == "RF_FS":
-        imp = est.fit(train).featureImportances.toArray()
-        keep = [c for c, v in zip(cols, imp) if v >= imp.mean()]
-        sub = mo.assemble(data.drop("features"), keep)
-        fitted = est.fit(sub.filter(F.col("role") == "train"))
-        return fitted.transform(sub.filter(F.col("role") == "test")).select(*mo.KEY, "prediction", "target")
-    return est.fit(train).transform(test).select(*mo.KEY, "prediction", "target")
-
-
-def walk_forward_run(spark: SparkSession, data_dir: str, models: list[str] | None = None,
-                     candidates: dict[str, int] | None = None, out_dir: str | None = None):
-    """Tune each model per fold on the validation split by random search,
-    refit the winner on all training rows and predict the test span.
-
-    Returns (predictions, tuning_log).  ``candidates`` sets the draws per
-    family (50 each by default, as the grids were designed for)."""
-    models = models or list(FAMILY)
-    candidates = candidates or {"elastic_net": 50, "forest": 50}
-    assigned = _assigned(spark, data_dir).cache()
-    split = fo.train_validation_split(assigned).cache()
-    folds = fo.expanding_folds(model_matrix(spark, data_dir), FOLD_LENGTH)
-    draws = {fam: search.draw_candidates(folds, n=n, families=[fam]).collect() for fam, n in candidates.items()}
-    preds, logs = [], []
-    for model in models:
-        fam = FAMILY[model]
-        for f in mo.fold_ids(assigned):
-            tr = split.filter((F.col("fold") == f) & (F.col("role") == "train")).drop("role")
-            va = split.filter((F.col("fold") == f) & (F.col("role") == "validate")).drop("role")
-            data, cols = _prepare(model, tr, va)
-            best = None
-            for c in (r for r in draws[fam] if r["fold"] == f):
-                params = dict(c["params"])
-                score = mo.mse(_fit_predict(model, params, data, cols), ["fold"]).first()
-                s = None if score is None else float(score["mse"])
-                logs.append((model, f, int(c["candidate"]), s, params))
-                if s is not None and (best is None or s < best[0]):
-                    best = (s, params)
-            data.unpersist()
-            if best is None:
-                continue
-            full = assigned.filter((F.col("fold") == f) & (F.col("role") == "train")).drop("role")
-            test = assigned.filter((F.col("fold") == f) & (F.col("role") == "test")).drop("role")
-            data, cols = _prepare(model, full, test)
-            p = _fit_predict(model, best[1], data, cols).withColumn("model", F.lit(model))
-            part = store.job_folder(spark, f"predictions_{model}_{f}")
-            p.withColumn("val_mse", F.lit(best[0])).write.mode("overwrite").parquet(part)
-            data.unpersist()
-            preds.append(spark.read.parquet(part))
-    log = spark.createDataFrame(logs, "model string, split int, candidate int, score double, params map<string,string>")
-    if not preds:
-        out = spark.createDataFrame([], PREDICTION_SCHEMA)
-    else:
-        out = preds[0]
-        for p in preds[1:]:
-            out = out.unionByName(p)
-        out = out.select("model", "fold", "date", "cluster", "prediction", "target", "val_mse")
-    if out_dir:
-        out.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-        log.write.mode("overwrite").parquet(f"{out_dir}/tuning_log")
-        return spark.read.parquet(f"{out_dir}/predictions"), spark.read.parquet(f"{out_dir}/tuning_log")
-    return out, log
-
-
-# Draws per family in the registered search: the elastic nets use the full
-# 50; forests are costlier per fit, so the registered run draws fewer.
-REGISTERED_CANDIDATES = {"elastic_net": 50, "forest": 4}
+def tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(predictions, tuning log) of the four models over the sector clusters.
+
+    The search runs once for the tables as they are now; later calls and other jobs read
+    what it stored, and one that was interrupted goes on where it stopped.
+    """
+    path = f"{store.input_path(spark, data_dir, 'walk_forward')}/{features.input_tag(spark, data_dir)}"
+    return tuning.walk_forward(model_matrix(spark, data_dir), FEATURES, path, partial(store.exists, spark), length=FOLD_LENGTH)
 
 
 def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = store.job_folder(spark, "walk_forward")
-    preds, _ = walk_forward_run(spark, data_dir, candidates=REGISTERED_CANDIDATES, out_dir=out)
-    return preds
+    return tuned(spark, data_dir)[0]
 
 
 def cv_summary_from(log: DataFrame) -> DataFrame:
     """Per model: mean and sample deviation of the best validation MSE over
     folds, mean/std (the ratio a results view labels coefficient of variation) and
     the usual std/mean."""
-    best = log.groupBy("model", "split").agg(F.min("score").alias("best"))
+    best = log.groupBy("model", "fold").agg(F.min("score").alias("best"))
     agg = best.groupBy("model").agg(F.avg("best").alias("mean_best_mse"), F.stddev_samp("best").alias("std_best_mse"),
                                     F.count("*").alias("n_folds"))
     return agg.select("*", F.try_divide(F.col("mean_best_mse"), F.col("std_best_mse")).alias("mean_over_std"),
@@ -221,26 +132,62 @@ def cv_summary_from(log: DataFrame) -> DataFrame:
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = store.job_folder(spark, "cv_summary")
-    _, log = walk_forward_run(spark, data_dir, models=["eNet", "eNetPCA"], candidates={"elastic_net": 50},
-                              out_dir=out)
-    return cv_summary_from(log)
+    return cv_summary_from(tuned(spark, data_dir)[1])
+
+
+def portfolio_returns(pred: DataFrame, series: DataFrame) -> DataFrame:
+    """(strategy, date, ret): clusters held by the bucket of their previous prediction."""
+    return bt.quantile_returns(bt.quantile_buckets(pred.select("model", "date", "cluster", "prediction")), series)
 
 
-def backtest_from_predictions(pred: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(equity curves, metrics) of quartile portfolios of model predictions."""
-    p = pred.select("model", "date", "cluster", "prediction")
-    rets = bt.quantile_returns(bt.quantile_buckets(p), series)
-    grid = bt.strategy_grid(rets, p.select("date").distinct())
-    return bt.equity_curves(grid), bt.performance(grid)
+def by_model(rows: DataFrame, value: str, prefix: str) -> DataFrame:
+    """(date, quartile, a column per model) of rows (strategy, date, ``value``)."""
+    model, quartile = (F.regexp_extract("strategy", r"^(.*)_Q_(\d+)\.0$", k) for k in (1, 2))
+    return rows.groupBy("date", quartile.cast("int").alias("quartile")).agg(
+        *[F.max(F.when(model == m, F.col(value))).alias(f"{prefix}{m}") for m in MODELS])
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four models walk-forward, then quartile portfolios, curves and
-    metrics; curves, metrics and tuning logs are stored."""
-    out = store.job_folder(spark, "forecast_backtest")
-    preds, log = walk_forward_run(spark, data_dir, candidates=REGISTERED_CANDIDATES, out_dir=out)
-    curves, metrics = backtest_from_predictions(preds, features.series(spark, data_dir))
-    curves.write.mode("overwrite").parquet(f"{out}/strategy_returns")
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-    return spark.read.parquet(f"{out}/metrics")
+    """Eight risk metrics of every model's quartile portfolios, from the newest stored run."""
+    return results.latest(spark, data_dir, "forecast", _forecast_tables, "metrics")
+
+
+def results_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth curves of every model's quartile portfolios and their benchmark, from the newest
+    stored run; the backtest runs first if there is none for the tables as they are now."""
+    return results.latest(spark, data_dir, "forecast", _forecast_tables, "curves")
+
+
+def _forecast_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    pred, log = tuned(spark, data_dir)
+    pred = pred.withColumn("prediction", F.round("prediction", 6))
+    return backtest_tables(pred, features.series(spark, data_dir)) | {"tuning_log": log}
+
+
+def backtest_tables(pred: DataFrame, series: DataFrame) -> dict[str, DataFrame]:
+    """``returns`` and ``curves`` by date and quartile, and ``metrics`` by strategy."""
+    dates = pred.select("date").distinct()
+    returns = portfolio_returns(pred, series)
+    grid = bt.strategy_grid(returns, dates)
+    growth = bt.equity_curves(grid)
+    market = bt.market_benchmark(growth).select("date", F.col("benchmark").alias("market"))
+    cells = dates.withColumn("quartile", F.explode(F.array(*map(F.lit, range(4)))))
+    curves = cells.join(by_model(growth, "growth", "growth_"), ["date", "quartile"], "left").join(market, "date", "left")
+    return {"returns": by_model(returns, "ret", "preds_"), "curves": curves, "metrics": bt.performance(grid)}
+
+
+# ---------------------------------------------------------------- the chain on signed-correlation clusters
+
+def _signed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    tag = features.input_tag(spark, data_dir, ("prices", "tickers", "index_prices"))
+    root = f"{store.input_path(spark, data_dir, 'signed_walk_forward')}/{tag}"
+    series = store.load_or_build(spark, f"{root}/series", lambda: features.signed_cluster_series(spark, data_dir))
+    panel = store.load_or_build(spark, f"{root}/features", lambda: feature_panel(series))
+    pred, log = tuning.walk_forward(model_matrix_from(panel), FEATURES, root, partial(store.exists, spark), length=FOLD_LENGTH)
+    return backtest_tables(pred, series) | {"predictions": pred, "tuning_log": log}
+
+
+def signed_cluster_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily returns of the quartile portfolios that four tuned models form of the
+    signed-correlation clusters; predictions, log, curves and metrics are stored beside them."""
+    return results.latest(spark, data_dir, "signed_clusters", _signed_tables, "returns")
