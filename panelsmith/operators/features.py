@@ -30,6 +30,13 @@ def _decay(span: int) -> float:
     return 1.0 - 2.0 / (span + 1.0)
 
 
+def member_returns(returns: DataFrame, groups: DataFrame | None, clip_at: float = 0.35) -> DataFrame:
+    """(date, cluster, ticker, r): the clipped simple returns that make up a cluster's."""
+    r = returns if "cluster" in returns.columns else returns.join(groups, "ticker")
+    r = r.select("date", "cluster", "ticker", clip("simple_return", -clip_at, clip_at).alias("r"))
+    return r.filter(F.col("r").isNotNull())
+
+
 def cluster_returns(returns: DataFrame, groups: DataFrame, clip_at: float = 0.35) -> DataFrame:
     """(date, cluster, 1d_ret, n): equal-weight mean of members' simple
     returns clipped to +-``clip_at``; NULLs skipped, no value no row.

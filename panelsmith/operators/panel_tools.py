@@ -44,6 +44,26 @@ def resample_ffill(curated: DataFrame, column: str = "close", limit_days: int =
         F.max_by("_v", "date").alias(column))
 
 
+def month_end_panel(curated: DataFrame, columns: list[str] | None = None, limit_days: int = 5) -> DataFrame:
+    """(ticker, month_end, columns): each column's latest value in the last days of a month.
+
+    A value is carried forward at most ``limit_days`` calendar days, each column by itself,
+    so a row may mix days.  NULL, NaN and a close that isn't positive are missing.  Only month
+    ends between the first and last date of ``curated`` count, and only rows with a value.
+    A day can only serve the end of its own month, so one aggregation does all columns.
+    """
+    if limit_days >= 28:
+        raise ValueError("limit_days must be below 28")
+    columns = columns or PRICE_NUMERIC
+    span = curated.agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    rows = curated.select("ticker", "date", F.last_day("date").alias("month_end"), *columns)
+    rows = rows.filter(F.datediff("month_end", "date") <= limit_days)
+    known = {c: valid_price(c) if c == "close" else F.col(c).isNotNull() & ~F.isnan(c) for c in columns}
+    latest = [F.max_by(c, F.when(known[c], F.col("date"))).alias(c) for c in columns]
+    found = rows.groupBy("ticker", "month_end").agg(*latest).filter(F.coalesce(*columns).isNotNull())
+    return found.join(F.broadcast(span), F.col("month_end").between(F.col("_first"), F.col("_last"))).drop("_first", "_last")
+
+
 def unpivot_numeric(curated: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Long (ticker, date, field, value) rows of the numeric columns, dropping
     NULL and NaN cells."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.operators import backtest as bt
-from panelsmith.plans import features
+from panelsmith.plans import features, inputs, store
 
 MODELS = {"mom5": "1wk_ret", "mom20": "1m_ret"}
 
@@ -39,6 +39,18 @@ def quantile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.quantile_returns(bt.quantile_buckets(predictions(spark, data_dir)), features.series(spark, data_dir))
 
 
+def strategy_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker weights of every quartile portfolio and the daily trades to hold them."""
+    buckets = bt.quantile_buckets(predictions(spark, data_dir))
+    return bt.trades(store.checkpointed(bt.ticker_positions(buckets, features.members(spark, data_dir)), "positions"))
+
+
+def strategy_market_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta, yearly alpha and correlation of every quartile portfolio with the market index."""
+    market = inputs.market(spark, data_dir).select("date", (F.exp("log_return") - 1).alias("m"))
+    return bt.market_exposure(quantile_returns(spark, data_dir), market)
+
+
 def _grid(spark, data_dir):
     rets = quantile_returns(spark, data_dir)
     return bt.strategy_grid(rets, features.series(spark, data_dir))

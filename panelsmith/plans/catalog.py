@@ -215,3 +215,18 @@ KEYS.update({"optics_clusters": ["as_of", "ticker"], "optics_search": ["as_of"]}
 
 JOBS.update({"signed_cluster_features": features.signed_cluster_features})
 KEYS.update({"signed_cluster_features": ["date", "cluster"]})
+
+JOBS.update({
+    "monthly_panel": prep.monthly_panel,
+    "strategy_trades": backtest.strategy_trades,
+    "strategy_market_exposure": backtest.strategy_market_exposure,
+    "results_store": forecast.results_store,
+    "signed_cluster_backtest": forecast.signed_cluster_backtest,
+})
+KEYS.update({
+    "monthly_panel": ["ticker", "month_end"],
+    "strategy_trades": ["strategy", "date", "ticker"],
+    "strategy_market_exposure": ["strategy"],
+    "results_store": ["date", "quartile"],
+    "signed_cluster_backtest": ["date", "quartile"],
+})

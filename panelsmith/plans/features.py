@@ -18,12 +18,20 @@ from panelsmith.plans import inputs, store
 from panelsmith.sources import tables
 
 
-def series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(date, cluster, 1d_ret, n) from in-universe curated returns and sectors."""
+def _universe_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = inputs.curated(spark, data_dir)
-    rets = daily_returns(cur).join(
+    return daily_returns(cur).join(
         cur.filter(F.coalesce(F.col("in_universe"), F.lit(False))).select("ticker", "date"), ["ticker", "date"])
-    return feat.cluster_returns(rets, inputs.sector_groups(spark, data_dir))
+
+
+def series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date, cluster, 1d_ret, n) from in-universe curated returns and sectors."""
+    return feat.cluster_returns(_universe_returns(spark, data_dir), inputs.sector_groups(spark, data_dir))
+
+
+def members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date, cluster, ticker, r): the tickers behind each row of :func:`series`."""
+    return feat.member_returns(_universe_returns(spark, data_dir), inputs.sector_groups(spark, data_dir))
 
 
 def _indexed(spark, data_dir):

@@ -55,6 +55,11 @@ def resample_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_tools.resample_ffill(inputs.curated(spark, data_dir), "close", limit_days=5, weekday="Sun")
 
 
+def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric column of the price panel at calendar month ends."""
+    return panel_tools.month_end_panel(inputs.curated(spark, data_dir))
+
+
 def unpivot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_tools.unpivot_numeric(inputs.curated(spark, data_dir))
 

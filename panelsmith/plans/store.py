@@ -66,6 +66,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def checkpointed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once for this run, so that several branches read it instead of computing it."""
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def load_or_build(spark: SparkSession, path: str, build) -> DataFrame:
     """Read the stored stage at ``path`` when its write completed (``_SUCCESS``);
     otherwise build it with ``build()``, store it and read it back."""
