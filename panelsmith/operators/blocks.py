@@ -23,6 +23,9 @@ from panelsmith.operators.returns import panel_returns
 from panelsmith.session import ship_code
 
 BLOCK = 20
+#: Tickers in a block when their products are formed.
+PAIRED = 200
+PAIR_KEYS = ("blk", "one", "two")
 
 
 def window_blocks(panel: DataFrame, market: DataFrame, model: DataFrame, lookback: int = 60,
@@ -52,10 +55,28 @@ def window_blocks(panel: DataFrame, market: DataFrame, model: DataFrame, lookbac
     return rows, m
 
 
-def run_windows(rows: DataFrame, model_rows: DataFrame, fn, schema: T.StructType) -> DataFrame:
-    """Apply ``fn(tickers, residual_matrix, model_rows_of_window)`` to every
-    window; ``fn`` returns a pandas frame of the schema's fields after
-    ``as_of``.  One block per task."""
+def ticker_pairs(rows: DataFrame, model_rows: DataFrame, tickers: int) -> tuple[DataFrame, DataFrame]:
+    """Both frames of :func:`window_blocks`, dealt to pairs of ticker blocks.
+
+    Tickers are cut into blocks of about ``PAIRED``; the columns ``one`` and ``two`` name a pair
+    of blocks (or one block twice) and ``part`` a row's own.  A task then holds the products of
+    two blocks, however many ``tickers`` there are in all.
+    """
+    blocks = max(1, -(-tickers // PAIRED))
+
+    def dealt(frame: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
+        frame = frame.withColumn("part", part).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return frame.withColumn("one", F.least("part", "_other")).withColumn("two", F.greatest("part", "_other")).drop("_other")
+
+    return dealt(rows), dealt(model_rows)
+
+
+def run_windows(rows: DataFrame, model_rows: DataFrame, fn, schema: T.StructType,
+                keys: tuple[str, ...] = ("blk",)) -> DataFrame:
+    """Apply ``fn(tickers, residuals, model_rows_of_window, returns)`` to every window;
+    both matrices are dates x tickers, and ``fn`` returns a pandas frame of the schema's fields after
+    ``as_of``.  One group of ``keys`` per task."""
     ship_code()
     names = [f.name for f in schema.fields]
 
@@ -79,7 +100,7 @@ def run_windows(rows: DataFrame, model_rows: DataFrame, fn, schema: T.StructType
             yy = y.loc[fitted, tick].to_numpy(dtype=float)
             e = yy - g["alpha"].to_numpy(dtype=float)[None, :] - g["beta"].to_numpy(dtype=float)[None, :] * xw[:, None]
             keep = ~np.isnan(xw)
-            out = fn(tick, e[keep], g)
+            out = fn(tick, e[keep], g, yy[keep])
             if out is None or len(out) == 0:
                 continue
             out.insert(0, "as_of", t)
@@ -92,7 +113,7 @@ def run_windows(rows: DataFrame, model_rows: DataFrame, fn, schema: T.StructType
     # cogroup unambiguous.
     left = rows.select(*[F.col(c).alias(c) for c in rows.columns])
     right = model_rows.select(*[F.col(c).alias(c) for c in model_rows.columns])
-    return left.groupBy("blk").cogroup(right.groupBy("blk")).applyInPandas(kernel, schema)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(kernel, schema)
 
 
 def _dtypes(schema: T.StructType) -> dict:

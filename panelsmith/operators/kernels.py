@@ -234,28 +234,41 @@ def silhouette(points: np.ndarray, groups: np.ndarray, distances: np.ndarray | N
 
 # ---------------------------------------------------------------- density clustering
 
-def optics_order(d: np.ndarray, min_samples: int, max_eps: float) -> tuple[np.ndarray, np.ndarray]:
+def optics_order(d: np.ndarray, min_samples: int, max_eps: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """OPTICS (Ankerst et al., SIGMOD 1999) over a distance matrix: the visiting
-    order and each point's reachability distance (inf when unreachable within
-    ``max_eps``).  Of equally near points the first comes first."""
+    order, each point's reachability distance (inf when unreachable within
+    ``max_eps``) and the point it was reached from (-1 if none).  Of equally near points
+    the first comes first."""
     n = len(d)
     core = np.sort(d, axis=1)[:, min(min_samples, n) - 1]
     reach, waiting, order = np.full(n, np.inf), np.ones(n, dtype=bool), []
+    source = np.full(n, -1)
     while len(order) < n:
         left = np.flatnonzero(waiting)
         p = left[np.argmin(reach[left])]
         waiting[p] = False
         order.append(p)
         if core[p] <= max_eps:
-            near = waiting & (d[p] <= max_eps)
-            reach[near] = np.minimum(reach[near], np.maximum(core[p], d[p, near]))
-    return np.array(order, dtype=int), reach
+            through = np.maximum(core[p], d[p])
+            nearer = waiting & (d[p] <= max_eps) & (through < reach)
+            reach[nearer], source[nearer] = through[nearer], p
+    return np.array(order, dtype=int), reach, source
 
 
-def xi_clusters(reach: np.ndarray, min_samples: int, xi: float = 0.05) -> list[tuple[int, int]]:
+def reached_from_within(reach: np.ndarray, source: np.ndarray, first: int, last: int) -> int:
+    """The last place of a valley without the points at its end that were reached from
+    outside it (Schubert and Gertz, LWDA 2018); ``source`` holds places in the visiting order.
+    A valley whose first point lies higher than its last has no such points."""
+    while last > first and reach[first] <= reach[last] and not first <= source[last] < last:
+        last -= 1
+    return last
+
+
+def xi_clusters(reach: np.ndarray, source: np.ndarray, min_samples: int, xi: float = 0.05) -> list[tuple[int, int]]:
     """(first, last) places in the visiting order of the valleys between a steep
     fall and a steep rise of ``reach``; a step is steep when it changes the
-    distance by the share ``xi``.  Valleys may lie in one another."""
+    distance by the share ``xi``.  Valleys may lie in one another.  ``source`` is the
+    place of the point that each was reached from."""
     r, n = np.append(reach, np.inf), len(reach)
     here, following = r[:-1], r[1:]
     falls = (here > following) & (here * (1 - xi) >= following)
@@ -294,7 +307,8 @@ def xi_clusters(reach: np.ndarray, min_samples: int, xi: float = 0.05) -> list[t
                 elif rim * (1 - xi) >= r[top]:
                     while b > i and r[b] >= r[top]:
                         b -= 1
-                if b - a + 1 >= min_samples:
+                b = reached_from_within(r, source, a, b)
+                if b > a and b - a + 1 >= min_samples:
                     found.append((a, b))
         i = last + 1
         peak = r[i]
@@ -305,10 +319,12 @@ def optics_labels(points: np.ndarray, min_samples: int, max_eps: float,
                   distances: np.ndarray | None = None) -> np.ndarray:
     """Density clusters, noise -1: the innermost valleys of the reachability
     distances, numbered in visiting order."""
-    order, reach = optics_order(pairwise_distances(points) if distances is None else distances, min_samples, max_eps)
+    order, reach, source = optics_order(pairwise_distances(points) if distances is None else distances, min_samples, max_eps)
+    place = np.empty(len(order) + 1, dtype=int)
+    place[order], place[-1] = np.arange(len(order)), -1
     taken = np.full(len(order), -1, dtype=int)
     inner = []
-    for a, b in sorted(xi_clusters(reach[order], min_samples), key=lambda c: (c[1] - c[0], c)):
+    for a, b in sorted(xi_clusters(reach[order], place[source[order]], min_samples), key=lambda c: (c[1] - c[0], c)):
         if (taken[a : b + 1] < 0).all():
             taken[a : b + 1] = 0
             inner.append((a, b))

@@ -1,7 +1,7 @@
 """Per-window functions for :func:`panelsmith.operators.blocks.run_windows`.
 
-Each takes (tickers sorted in binary order, residual matrix dates x tickers,
-the window's model rows) and returns that window's output rows.
+Each takes the tickers sorted in binary order, their residuals (dates x tickers), the window's
+model rows and the tickers' returns, and returns that window's output rows.
 """
 
 from __future__ import annotations
@@ -15,13 +15,40 @@ from panelsmith.operators import kernels
 AS_OF = T.StructField("as_of", T.DateType())
 
 
+def _pairs_here(g: pd.DataFrame, diagonal: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places (i, j), i before j, of the ticker pairs that belong to this pair of blocks."""
+    i, j = np.triu_indices(len(g), k=0 if diagonal else 1)
+    part = g["part"].to_numpy()
+    here = (part[i] != part[j]) | (g["one"].iloc[0] == g["two"].iloc[0])
+    return i[here], j[here]
+
+
 def pairs(diagonal: bool = False):
+    """Correlations of the ticker pairs of two blocks."""
     schema = T.StructType([AS_OF, T.StructField("source", T.StringType()), T.StructField("target", T.StringType()),
                            T.StructField("corr", T.DoubleType())])
 
-    def fn(tickers, e, _g):
-        c, _ = kernels.correlation(e)
-        return kernels.pair_frame(tickers, c, diagonal=diagonal)
+    def fn(tickers, e, g, _y):
+        i, j = _pairs_here(g, diagonal)
+        corr = kernels.correlation(e)[0][i, j]
+        return pd.DataFrame({"source": tickers[i], "target": tickers[j], "corr": np.where(np.isnan(corr), None, corr)})
+
+    return fn, schema
+
+
+def pair_sums():
+    """Sums over the ticker pairs of two blocks: their number, their correlations before and after
+    the market is removed, and how many are negative."""
+    sums = ("mean_raw", "mean_resid", "negative_raw", "negative_resid")
+    schema = T.StructType([AS_OF, T.StructField("n_pairs", T.LongType()), *[T.StructField(c, T.DoubleType()) for c in sums]])
+
+    def fn(_tickers, e, g, y):
+        at = _pairs_here(g, False)
+        raw, resid = (kernels.correlation(x)[0][at] for x in (y, e))
+        known = ~np.isnan(raw) & ~np.isnan(resid)
+        raw, resid = raw[known], resid[known]
+        return pd.DataFrame([[len(raw), raw.sum(), resid.sum(), float((raw < 0).sum()), float((resid < 0).sum())]],
+                            columns=["n_pairs", *sums])
 
     return fn, schema
 
@@ -29,7 +56,7 @@ def pairs(diagonal: bool = False):
 def sponge(k: int = 20, symmetric: bool = False, seed: int = 49):
     schema = T.StructType([AS_OF, T.StructField("ticker", T.StringType()), T.StructField("cluster", T.IntegerType())])
 
-    def fn(tickers, e, _g):
+    def fn(tickers, e, _g, _y):
         c, _ = kernels.correlation(e)
         labels = kernels.sponge(c, min(k, len(tickers)), symmetric=symmetric, seed=seed)
         return pd.DataFrame({"ticker": tickers, "cluster": labels.astype("int32")})
@@ -37,12 +64,26 @@ def sponge(k: int = 20, symmetric: bool = False, seed: int = 49):
     return fn, schema
 
 
+def auto_sponge(seed: int = 49):
+    """SPONGE clusters, as many as there are eigenvalues above the random-matrix edge."""
+    schema = T.StructType([AS_OF, T.StructField("ticker", T.StringType()), T.StructField("k", T.IntegerType()),
+                           T.StructField("cluster", T.IntegerType())])
+
+    def fn(tickers, e, _g, _y):
+        c, const = kernels.correlation(e)
+        k = kernels.marchenko_pastur_count(c[np.ix_(~const, ~const)], e.shape[0])
+        labels = np.arange(len(tickers)) if len(tickers) <= k else kernels.sponge(c, k, seed=seed)
+        return pd.DataFrame({"ticker": tickers, "k": np.int32(k), "cluster": labels.astype("int32")})
+
+    return fn, schema
+
+
 def spectrum(share: float = 0.80):
     schema = T.StructType([AS_OF, T.StructField("n_tickers", T.IntegerType()),
                            T.StructField("n_returns", T.IntegerType()), T.StructField("mp_k", T.IntegerType()),
                            T.StructField("ev_k", T.IntegerType()), T.StructField("ev_share", T.DoubleType())])
 
-    def fn(tickers, e, _g):
+    def fn(tickers, e, _g, _y):
         c, const = kernels.correlation(e)
         keep = ~const
         ck = c[np.ix_(keep, keep)]
@@ -61,7 +102,7 @@ def loadings(share: float = 0.80):
     schema = T.StructType([AS_OF, T.StructField("ticker", T.StringType()),
                            T.StructField("loadings", T.ArrayType(T.DoubleType()))])
 
-    def fn(tickers, e, _g):
+    def fn(tickers, e, _g, _y):
         c, const = kernels.correlation(e)
         keep = ~const
         ck = c[np.ix_(keep, keep)]
@@ -80,7 +121,7 @@ def optics(share: float = 0.80):
                            T.StructField("min_samples", T.IntegerType()), T.StructField("max_eps", T.DoubleType()),
                            T.StructField("score", T.DoubleType())])
 
-    def fn(tickers, e, _g):
+    def fn(tickers, e, _g, _y):
         c, const = kernels.correlation(e)
         keep = ~const
         ck = c[np.ix_(keep, keep)]
@@ -99,7 +140,7 @@ def optics(share: float = 0.80):
 def silhouette(group_col: str = "cluster"):
     schema = T.StructType([AS_OF, T.StructField("score", T.DoubleType())])
 
-    def fn(tickers, e, g):
+    def fn(tickers, e, g, _y):
         ok = ~np.isnan(e).any(axis=0)
         labels = g[group_col].to_numpy()[ok]
         s = kernels.silhouette(e[:, ok].T, labels)
@@ -108,19 +149,17 @@ def silhouette(group_col: str = "cluster"):
     return fn, schema
 
 
-def group_sorted(group_col: str = "cluster"):
+def group_sorted():
+    """Both directions of the ticker pairs of two blocks, by the tickers' places ``pos``."""
     schema = T.StructType([AS_OF, T.StructField("row_pos", T.IntegerType()), T.StructField("col_pos", T.IntegerType()),
                            T.StructField("corr", T.DoubleType())])
 
-    def fn(tickers, e, g):
-        c, _ = kernels.correlation(e)
-        groups = g[group_col].to_numpy()
-        order = sorted(range(len(tickers)), key=lambda i: (groups[i], tickers[i]))
-        c = c[np.ix_(order, order)]
-        n = len(order)
-        i, j = np.meshgrid(np.arange(n), np.arange(n), indexing="ij")
-        vals = c.ravel()
-        return pd.DataFrame({"row_pos": i.ravel().astype("int32"), "col_pos": j.ravel().astype("int32"),
-                             "corr": np.where(np.isnan(vals), None, vals)})
+    def fn(_tickers, e, g, _y):
+        i, j = _pairs_here(g, True)
+        off = i != j
+        i, j = np.concatenate([i, j[off]]), np.concatenate([j, i[off]])
+        pos, corr = g["pos"].to_numpy(), kernels.correlation(e)[0][i, j]
+        return pd.DataFrame({"row_pos": pos[i].astype("int32"), "col_pos": pos[j].astype("int32"),
+                             "corr": np.where(np.isnan(corr), None, corr)})
 
     return fn, schema

@@ -217,6 +217,8 @@ JOBS.update({"signed_cluster_features": features.signed_cluster_features})
 KEYS.update({"signed_cluster_features": ["date", "cluster"]})
 
 JOBS.update({
+    "auto_k_clusters": clusters.auto_k_clusters,
+    "market_removal_effect": clusters.market_removal_effect,
     "monthly_panel": prep.monthly_panel,
     "strategy_trades": backtest.strategy_trades,
     "strategy_market_exposure": backtest.strategy_market_exposure,
@@ -224,6 +226,8 @@ JOBS.update({
     "signed_cluster_backtest": forecast.signed_cluster_backtest,
 })
 KEYS.update({
+    "auto_k_clusters": ["as_of", "ticker"],
+    "market_removal_effect": ["as_of"],
     "monthly_panel": ["ticker", "month_end"],
     "strategy_trades": ["strategy", "date", "ticker"],
     "strategy_market_exposure": ["strategy"],

@@ -10,6 +10,7 @@ from panelsmith.operators import blocks, clustering, correlation, sliding, windo
 from panelsmith.operators.calendar import trading_calendar
 from panelsmith.operators.returns import panel_returns
 from panelsmith.plans import inputs, store
+from panelsmith.sources import tables
 from panelsmith.sources.schemas import DISTANCES
 
 LOOKBACK = 60
@@ -23,15 +24,21 @@ def _panel(spark, data_dir):
 
 
 def run_on_windows(spark: SparkSession, data_dir: str, window_fn, as_of_dates: DataFrame | None = None,
-                   groups: bool = False) -> DataFrame:
+                   groups: bool = False, paired: bool = False) -> DataFrame:
     """Apply a per-window function to every as-of window (or those given),
-    fed by blocks of consecutive as-of dates."""
+    fed by blocks of consecutive as-of dates.  With ``paired`` it gets two blocks of
+    tickers at a time, else all of a window's tickers."""
     panel, market = _panel(spark, data_dir)
     model = sliding.sliding_market_model(panel, market, LOOKBACK)
     extra = inputs.sector_groups(spark, data_dir) if groups else None
     rows, m = blocks.window_blocks(panel, market, model, LOOKBACK, as_of_dates=as_of_dates, extra=extra)
     fn, schema = window_fn
-    return blocks.run_windows(rows, m, fn, schema)
+    if not paired:
+        return blocks.run_windows(rows, m, fn, schema)
+    if groups:
+        m = m.withColumn("pos", F.row_number().over(Window.partitionBy("as_of").orderBy("cluster", "ticker")) - 1)
+    rows, m = blocks.ticker_pairs(rows, m, tables.tickers(spark, data_dir).count())
+    return blocks.run_windows(rows, m, fn, schema, blocks.PAIR_KEYS)
 
 
 def _in_sample(spark: SparkSession, data_dir: str, as_of_dates: DataFrame | None = None) -> DataFrame:
@@ -69,7 +76,20 @@ def _sampled_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_on_windows(spark, data_dir, window_fns.pairs())
+    return run_on_windows(spark, data_dir, window_fns.pairs(), paired=True)
+
+
+def market_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, level and sign of the tickers' correlations before and after the market is removed."""
+    sums = run_on_windows(spark, data_dir, window_fns.pair_sums(), paired=True)
+    n = F.sum("n_pairs")
+    means = [(F.sum(c) / n).alias(c) for c in ("mean_raw", "mean_resid", "negative_raw", "negative_resid")]
+    return sums.filter("n_pairs > 0").groupBy("as_of").agg(n.alias("n_pairs"), *means)
+
+
+def auto_k_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed-correlation clusters per window, their number taken from the correlations."""
+    return run_on_windows(spark, data_dir, window_fns.auto_sponge())
 
 
 def sampled_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +98,7 @@ def sampled_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signed_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.signed_adjacency(run_on_windows(spark, data_dir, window_fns.pairs(diagonal=True)))
+    return correlation.signed_adjacency(run_on_windows(spark, data_dir, window_fns.pairs(diagonal=True), paired=True))
 
 
 def sponge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +174,7 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_sorted_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_on_windows(spark, data_dir, window_fns.group_sorted(), groups=True)
+    return run_on_windows(spark, data_dir, window_fns.group_sorted(), groups=True, paired=True)
 
 
 def _latest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +185,7 @@ def _latest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """(source, target, distance) of the latest window, both directions and
     the diagonal: sqrt(2(1 - c)) of the residual correlation."""
-    pairs = run_on_windows(spark, data_dir, window_fns.pairs(diagonal=True), as_of_dates=_latest_as_of(spark, data_dir))
+    pairs = run_on_windows(spark, data_dir, window_fns.pairs(diagonal=True), as_of_dates=_latest_as_of(spark, data_dir), paired=True)
     return correlation.distance_edges(pairs)
 
 

@@ -3,9 +3,8 @@ direct NumPy computations."""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
-from panelsmith.operators import clustering, correlation, kernels
+from panelsmith.operators import clustering, correlation, kernels, window_fns
 
 
 def _planted(n_groups=4, per=6, t=80, seed=5):
@@ -63,19 +62,16 @@ def test_correlation_pairs_match_numpy(spark):
             assert abs(v - want.loc[s, t]) < 1e-12
 
 
-def test_spectrum_counts_and_silhouette(spark):
+def test_spectrum_counts_and_silhouette():
     x, truth = _planted()
-    rows = [(0, t, f"T{j:02d}", float(x[t, j])) for t in range(x.shape[0]) for j in range(x.shape[1])]
-    df = spark.createDataFrame(rows, "as_of int, date int, ticker string, residual double")
-    s = clustering.spectrum_counts(df, ["as_of"]).first()
+    names = np.array([f"T{j:02d}" for j in range(x.shape[1])], dtype=object)
+    s = window_fns.spectrum()[0](names, x, None, x).iloc[0]
     c = np.corrcoef(x.T)
     vals = np.sort(np.linalg.eigvalsh(c))[::-1]
     assert s.mp_k == max(1, int((vals > (1 + np.sqrt(x.shape[0] / x.shape[1])) ** 2).sum()))
     share = np.cumsum(vals) / vals.sum()
     assert s.ev_k == int(np.argmax(share >= 0.8)) + 1
-    groups = df.sparkSession.createDataFrame([(f"T{j:02d}", int(g)) for j, g in enumerate(truth)],
-                                             "ticker string, cluster int")
-    score = clustering.silhouette_scores(df, groups, ["as_of"]).first().score
+    score = window_fns.silhouette()[0](names, x, pd.DataFrame({"cluster": truth}), x)["score"][0]
     d = np.sqrt(((x.T[:, None, :] - x.T[None, :, :]) ** 2).sum(-1))
     sil = []
     for i in range(len(truth)):
@@ -94,6 +90,24 @@ def test_optics_finds_dense_groups():
     assert labels[20] == -1
 
 
+def test_points_reached_from_outside_leave_a_valley():
+    # Place 5 is as near as places 2 to 4 but was reached from place 0, outside the valley.
+    reach = np.array([np.inf, 1.0, 1.0, 1.0, 1.0, 1.0, 8.0, 8.0])
+    inside = np.array([-1, 0, 1, 2, 3, 4, 0, 0])
+    outside = np.array([-1, 0, 1, 2, 3, 0, 0, 0])
+    assert kernels.reached_from_within(reach, inside, 1, 5) == 5
+    assert kernels.reached_from_within(reach, outside, 1, 5) == 4
+    # The top of a steep fall lies higher than the valley's end: it stays whole.
+    assert kernels.reached_from_within(reach, outside, 0, 5) == 5
+
+
+def test_optics_keeps_where_points_were_reached_from():
+    line = np.array([0.0, 1.0, 2.0, 4.0, 5.0])
+    order, reach, source = kernels.optics_order(np.abs(line[:, None] - line), 2, np.inf)
+    assert order.tolist() == [0, 1, 2, 3, 4] and source.tolist() == [-1, 0, 1, 2, 3]
+    assert reach.tolist() == [np.inf, 1.0, 1.0, 2.0, 1.0]
+
+
 def test_optics_search_finds_groups_of_different_density():
     rng = np.random.default_rng(3)
     centres, spread = [(0, 0), (4, 0), (0, 4)], [0.02, 0.08, 0.2]

@@ -37,7 +37,10 @@ def test_block_windows_equal_fan_out(spark, data_root, folder):
     model = sliding.sliding_market_model(panel, market, 60)
     rows, m = blocks.window_blocks(panel, market, model, 60, block=7)
     fn, schema = window_fns.pairs()
-    got = {(r.as_of, r.source, r.target): r.corr for r in blocks.run_windows(rows, m, fn, schema).collect()}
+    rows, m = blocks.ticker_pairs(rows, m, 3 * blocks.PAIRED)  # as if there were tickers for three blocks
+    pairs = blocks.run_windows(rows, m, fn, schema, blocks.PAIR_KEYS).collect()
+    got = {(r.as_of, r.source, r.target): r.corr for r in pairs}
+    assert len(got) == len(pairs)
     assert set(got) == set(want)
     for k, v in want.items():
         assert (v is None and got[k] is None) or abs(v - got[k]) < 1e-9
