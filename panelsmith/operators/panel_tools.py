@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions import valid_price
 from panelsmith.sources.schemas import PRICE_NUMERIC
 
+#: Columns of a wide table that are formed and stored together.
+BLOCK_COLUMNS = 1_000
+
 
 def liquidity_screen(curated: DataFrame, min_marketcap: float = 50.0,
                      min_dollar_volume: float = 250_000.0, min_close: float = 5.0) -> DataFrame:
@@ -73,10 +76,18 @@ def unpivot_numeric(curated: DataFrame, fields: list[str] | None = None) -> Data
     return long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def pivot_close(curated: DataFrame, column: str = "close") -> DataFrame:
-    """Wide export: one row per date, one column per ticker holding ``column``.
+def column_blocks(names: list[str], width: int = BLOCK_COLUMNS) -> list[list[str]]:
+    """``names`` in binary order, cut into blocks of ``width`` columns."""
+    names = sorted(names)
+    return [names[i : i + width] for i in range(0, len(names), width)]
+
+
+def block_of(ticker: str, blocks: list[list[str]]) -> Column:
+    """The number of the block that a ticker's column is in."""
+    starts = F.array(*[F.lit(b[0]) for b in blocks])
+    return (F.size(F.filter(starts, lambda first: first <= F.col(ticker))) - 1).alias("block")
+
 
-    The pivot values are the distinct tickers (bounded by the security
-    master); Spark caps them at ``spark.sql.pivotMaxValues``."""
-    return (curated.select("date", "ticker", F.when(valid_price(column), F.col(column)).alias("_v"))
-            .groupBy("date").pivot("ticker").agg(F.first("_v")))
+def pivot_block(cells: DataFrame, names: list[str]) -> DataFrame:
+    """One row per date and one column per ticker of ``names``; ``cells`` has date, ticker, value."""
+    return cells.groupBy("date").pivot("ticker", names).agg(F.first("value"))

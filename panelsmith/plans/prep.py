@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelsmith.functions import valid_price
 from panelsmith.operators import panel_tools
 from panelsmith.operators.calendar import business_day_starts, trading_calendar as _calendar
 from panelsmith.operators.returns import daily_returns as _daily_returns
@@ -64,5 +65,31 @@ def unpivot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_tools.unpivot_numeric(inputs.curated(spark, data_dir))
 
 
+def wide_export(panel: DataFrame, width: int = panel_tools.BLOCK_COLUMNS) -> DataFrame:
+    """One row per date of ``panel`` and one column per ticker with its close, NULL if missing.
+
+    The table is formed and stored in blocks of ``width`` columns, each from its own part of the
+    rows, so no aggregation holds more columns than that; only the tickers' names, which the
+    result's schema needs, reach the driver.
+    """
+    spark = panel.sparkSession
+    out = store.job_folder(spark, "wide_panel")
+    names = [r["ticker"] for r in panel.select("ticker").distinct().collect()]
+    if not names:
+        return panel.select("date").distinct()
+    blocks = panel_tools.column_blocks(names, width)
+    cells = panel.select("date", "ticker", F.when(valid_price("close"), F.col("close")).alias("value"),
+                         panel_tools.block_of("ticker", blocks))
+    store.write_partitioned(cells, f"{out}/cells", ["block"])
+    cells = spark.read.schema(cells.schema).parquet(f"{out}/cells")
+    wide = cells.select("date").distinct()
+    for number, names in enumerate(blocks):
+        part = panel_tools.pivot_block(cells.filter(F.col("block") == number), names)
+        part.write.parquet(f"{out}/columns-{number}")
+        wide = wide.join(spark.read.schema(part.schema).parquet(f"{out}/columns-{number}"), "date", "left")
+    return wide
+
+
 def pivot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_tools.pivot_close(inputs.curated(spark, data_dir))
+    """The curated closes with one column per ticker."""
+    return wide_export(inputs.curated(spark, data_dir))
