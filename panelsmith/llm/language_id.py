@@ -223,7 +223,8 @@ def languages(docs: DataFrame, model: dict) -> DataFrame:
     def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tagger = Tagger(shared.value)
         for batch in batches:
-            texts = batch["text"].tolist()
+            # Number signs such as a half or a circled one are word characters but no letters.
+            texts = [t if t and any(map(str.isalpha, t)) else None for t in batch["text"]]
             for i in range(0, len(texts), 500):
                 lang, score = tagger.languages(texts[i : i + 500])
                 part = batch.iloc[i : i + 500]
@@ -234,8 +235,12 @@ def languages(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have no recognisable language."""
-    unknown = languages(docs, fit_on(docs)).filter(F.col("lang_pred") == NONE).select("doc_id")
+    """``docs`` without the documents that have no recognisable language: texts that are NULL
+    or have no letter.  A table without labelled texts keeps all others."""
+    model = fit_on(docs)
+    if not model["labels"]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    unknown = languages(docs, model).filter(F.col("lang_pred") == NONE).select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
 
 
