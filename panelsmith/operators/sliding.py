@@ -40,6 +40,18 @@ def window_bounds(calendar: DataFrame, lookback: int) -> DataFrame:
     return wmap.filter(F.col("idx") == 0).select(F.col("as_of").alias("date"), "n_dates", "window_start")
 
 
+def complete_windows(panel: DataFrame, lookback: int) -> DataFrame:
+    """(as_of, ticker, window_start, n_dates): the tickers with a row on every date of
+    each trailing window, found by counting a ticker's rows over the window's span."""
+    span = Window.partitionBy("ticker").orderBy("_dn").rangeBetween(-3 * lookback, 0)
+    counted = panel.select("ticker", "date", weekday_key("date").alias("_dn")).select(
+        "ticker", "date", F.count("*").over(span).alias("_cnt"), F.first("date").over(span).alias("_first_date"))
+    bounds = window_bounds(trading_calendar(panel), lookback)
+    whole = (F.col("_cnt") == F.col("n_dates")) & (F.col("_first_date") == F.col("window_start"))
+    return counted.join(F.broadcast(bounds), "date").filter(whole).select(
+        F.col("date").alias("as_of"), "ticker", "window_start", "n_dates")
+
+
 def _prefix_pairs(calendar: DataFrame, mk: DataFrame, lookback: int) -> DataFrame:
     """(as_of, date): fitted dates whose carried-forward market value comes
     from before the window; only windows whose first date lacks an index

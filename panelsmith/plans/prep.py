@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.functions import valid_price
-from panelsmith.operators import panel_tools
+from panelsmith.operators import panel_tools, returns
 from panelsmith.operators.calendar import business_day_starts, trading_calendar as _calendar
-from panelsmith.operators.returns import daily_returns as _daily_returns
 from panelsmith.plans import inputs, store
 from panelsmith.sources import tables
-from panelsmith.sources.prices import split_feed
+from panelsmith.sources.prices import known_tickers, split_feed
 
 
 def price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,12 @@ def business_day_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _daily_returns(inputs.curated(spark, data_dir))
+    return returns.daily_returns(inputs.curated(spark, data_dir))
+
+
+def point_in_time_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's daily return as it was known at the time, beside today's restated value."""
+    return returns.point_in_time_returns(known_tickers(tables.prices(spark, data_dir), tables.tickers(spark, data_dir)))
 
 
 def liquidity_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelsmith.operators import sliding, windows
 from panelsmith.plans import inputs
@@ -16,8 +15,7 @@ def window_rows(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) ->
 
 
 def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = window_rows(spark, data_dir)
-    return rows.filter(F.col("idx") == 0).select("as_of", "ticker", "window_start", "n_dates")
+    return sliding.complete_windows(inputs.usable(spark, data_dir), LOOKBACK)
 
 
 def sliding_model(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
