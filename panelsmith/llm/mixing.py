@@ -88,7 +88,8 @@ def _unit(*parts: Column) -> Column:
 
 
 def drawn_slots(quotas: DataFrame, seed: int = 0) -> DataFrame:
-    """(shard, key, n_blocks, slot): every output slot with its source's running number.
+    """``quotas`` (a row per source: key, quota and more) with shard and slot: every
+    output slot with its source's running number.
 
     Each slot of a shard draws its source with the sources' shares as chances, so
     a shard's counts are multinomial.  Over all shards a source gets exactly its
@@ -111,7 +112,7 @@ def drawn_slots(quotas: DataFrame, seed: int = 0) -> DataFrame:
     )
     ahead = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     drawn = store(drawn.withColumn("first", F.coalesce(F.sum("n").over(ahead), F.lit(0))), "mix-draws")
-    held = F.broadcast(quotas.select("key", "n_blocks", "quota"))
+    held = F.broadcast(quotas)
     taken = drawn.join(held, "key").withColumn("last", F.least(F.col("first") + F.col("n"), F.col("quota")) - 1)
     got = drawn.groupBy("key").agg(F.sum("n").alias("got"))
     short = held.join(got, "key", "left").withColumn("first", F.coalesce("got", F.lit(0)))
@@ -122,7 +123,7 @@ def drawn_slots(quotas: DataFrame, seed: int = 0) -> DataFrame:
         # A few rows unroll into all slots: deal them out first.
         dealt = ranges.filter("last >= first").repartition(slots // 50_000 + 1, "shard", "key")
         each = dealt.withColumn("slot", F.explode(F.sequence("first", "last")))
-        return each.select(shard.cast("long").alias("shard"), "key", "n_blocks", "slot")
+        return each.select(shard.cast("long").alias("shard"), *quotas.columns, "slot")
 
     return unroll(taken, F.col("shard")).unionByName(unroll(short, spread))
 
@@ -133,7 +134,9 @@ def mixed_spans(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame, D
     ``spans`` is the mix: (shard, slot, block, doc_id, first_word, n_words), the
     runs of words that fill each slot of each output shard.  ``sizes`` has every
     document's size in words, ``targets`` every source's size and target.  A
-    source's words differ from its target by less than a block.  NULL texts
+    source's last slot takes only the part of its block that is still due, so its
+    words differ from its target by less than a block, and by less than a word
+    where the source has one block only.  NULL texts
     have no words; NULL is a source of its own; an empty table gives an empty mix.
     """
     words = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long")
@@ -141,12 +144,18 @@ def mixed_spans(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame, D
     targets = store(source_targets(sizes), "mix-targets")
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("-"))
     n_blocks = F.ceil(F.col("source_size") / BLOCK)
-    quota = F.round(F.col("target") * n_blocks / F.greatest("source_size", F.lit(1))).cast("long")
-    quotas = targets.select(key.alias("key"), n_blocks.alias("n_blocks"), quota.alias("quota"))
+    # Rounded, as a rest of 1e-9 blocks is none.
+    due = F.round(F.col("target") * n_blocks / F.greatest("source_size", F.lit(1)), 6)
+    quotas = targets.select(
+        key.alias("key"), n_blocks.alias("n_blocks"), "source_size", due.alias("due"), F.ceil(due).alias("quota")
+    )
 
     slots = drawn_slots(quotas, seed)
     turn = F.xxhash64(F.lit(seed), "key", F.floor(F.col("slot") / F.col("n_blocks")))
     slots = slots.withColumn("block", permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"), turn))
+    length = F.least(F.lit(BLOCK), F.col("source_size") - F.col("block") * BLOCK)
+    due = F.ceil(F.least(F.lit(1.0), F.col("due") - F.col("slot")) * length)
+    slots = slots.select("shard", "slot", "key", "block", due.alias("due"))
 
     placed = _offsets(sizes.filter("size > 0"), targets)
     end = F.col("start") + F.col("size")
@@ -155,9 +164,12 @@ def mixed_spans(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame, D
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last))).select(
         "key", "block", "doc_id", (begin - F.col("start")).alias("first_word"),
         (F.least(end, (F.col("block") + 1) * BLOCK) - begin).alias("n_words"),
+        (begin - F.col("block") * BLOCK).alias("ahead"),
     )
-    spans = slots.join(pieces, ["key", "block"]).select("shard", "slot", "key", "block", "doc_id", "first_word", "n_words")
-    return spans, sizes, targets
+    # Slots grow with the corpus but are unrolled from a few rows, which would pass for a small side.
+    spans = slots.hint("merge").join(pieces, ["key", "block"])
+    spans = spans.withColumn("n_words", F.least("n_words", F.col("due") - F.col("ahead"))).filter("n_words > 0")
+    return spans.select("shard", "slot", "key", "block", "doc_id", "first_word", "n_words"), sizes, targets
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
