@@ -34,20 +34,25 @@ MASKS = (
 Edit = tuple[int, int, str]
 
 
+def piece_ends(text: str, piece: int) -> list[int]:
+    """Where the pieces of ``text`` end: after a letter or digit and before a blank,
+    ``piece`` characters or more apart; the last ends with the text."""
+    ends, at = [], piece
+    while 0 <= (at := text.find(" ", at)):
+        if text[at - 1].isalnum():
+            ends.append(at)
+            at += piece
+        else:
+            at += 1
+    return [*ends, len(text)]
+
+
 class TokenTree:
-    """The token count of one text, kept current under edits."""
+    """The token count of one text, kept current under any number of rounds of edits."""
 
     def __init__(self, text: str, count: Callable[[str], int], piece: int = PIECE):
-        self.count = count
-        self.cuts = [0]
-        at = piece
-        while 0 <= (at := text.find(" ", at)):
-            if text[at - 1].isalnum():
-                self.cuts.append(at)
-                at += piece
-            else:
-                at += 1
-        self.cuts.append(len(text))
+        self.count, self.piece = count, piece
+        self.cuts = [0, *piece_ends(text, piece)]
         self.text = text
         self.width = 1 << (len(self.cuts) - 2).bit_length()
         self.sums = [0] * (2 * self.width)
@@ -69,7 +74,11 @@ class TokenTree:
             i //= 2
 
     def edit(self, edits: list[Edit]) -> int:
-        """Count the text with ``edits`` (ordered, apart from each other) applied."""
+        """Apply ``edits`` (ordered, apart from each other) and return the new count.
+
+        Pieces that an edit touches are joined, changed and cut again into at most as
+        many pieces; leaves left over stay empty.
+        """
         groups: list[tuple[int, int, list[Edit]]] = []
         leaf = 0
         for start, end, new in edits:
@@ -79,22 +88,33 @@ class TokenTree:
             last = leaf
             while last + 2 < len(self.cuts) and self.cuts[last + 1] <= end:
                 last += 1
-            first = leaf - 1 if leaf and start <= self.cuts[leaf] else leaf
-            if groups and first <= groups[-1][1]:
+            if groups and leaf <= groups[-1][1]:
                 first, _, before = groups.pop()
                 groups.append((first, last, [*before, (start, end, new)]))
             else:
-                groups.append((first, last, [(start, end, new)]))
+                groups.append((leaf, last, [(start, end, new)]))
+        texts, cuts, done = [], [0], 0
+        moved = 0  # how far the edits so far shift what follows them
         for first, last, own in groups:
-            at, parts = self.cuts[first], []
-            for start, end, new in own:
+            cuts += (cut + moved for cut in self.cuts[len(cuts) : first + 1])
+            begin, end = self.cuts[first], self.cuts[last + 1]
+            at, parts = begin, []
+            for start, stop, new in own:
                 parts += (self.text[at:start], new)
-                at = end
-            parts.append(self.text[at : self.cuts[last + 1]])
-            self._put(first, self.count("".join(parts)))
-            for leaf in range(first + 1, last + 1):
-                self._put(leaf, 0)
-            self.encoded += last - first + 1
+                at = stop
+            changed = "".join([*parts, self.text[at:end]])
+            leaves = last - first + 1
+            ends = piece_ends(changed, max(self.piece, -(-len(changed) // leaves)))
+            ends += [len(changed)] * (leaves - len(ends))
+            for i, (a, b) in enumerate(zip([0, *ends], ends)):
+                self._put(first + i, self.count(changed[a:b]) if a < b else 0)
+                cuts.append(begin + moved + b)
+            texts += (self.text[done:begin], changed)
+            done = end
+            moved += len(changed) - (end - begin)
+            self.encoded += leaves
+        self.cuts = cuts + [cut + moved for cut in self.cuts[len(cuts) :]]
+        self.text = "".join([*texts, self.text[done:]])
         return self.total
 
 
