@@ -1,8 +1,10 @@
 """Chat transcripts as training windows within a token budget.
 
-A transcript is cut between turns where the running sum of its tokens passes a
-multiple of the budget.  Every window starts with the system turn and the last
-turns before it; a repeated turn is read again but never trained on again.
+What the system turn leaves of the budget is a step.  A transcript is cut where the
+running sum of its tokens passes a multiple of the step, and a turn that lies across
+such a place gets a window of its own.  Every window starts with the system turn and
+as many of the last turns before it as fit; a repeated turn is read again but never
+trained on again.
 """
 
 from __future__ import annotations
@@ -10,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Tokens of new turns that open a window, and turns repeated from the one before.
+#: Tokens in a window, its marks included, and turns repeated from the one before, at most.
 BUDGET = 512
 HISTORY = 2
+#: A word, a number or any other character that isn't blank.
+TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
+#: Tokens of the mark that ends a window.
+_END = 4
 #: A turn reads <s>role[INST]text[/INST], a window ends with </s>.
 _CONTROL = r"/?s>|/?INST\]"
 
@@ -26,29 +32,52 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*(?:{_CONTROL}))", "$1$2")
 
 
+def _head(role: Column) -> Column:
+    return F.concat(F.lit("<s>"), escaped(role), F.lit("[INST]"))
+
+
+def _written(role: Column, text: Column) -> Column:
+    """A turn as it stands in a window."""
+    return F.concat(_head(role), escaped(text), F.lit("[/INST]"))
+
+
 def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """One row per window: conv_id, window, formatted, n_repeated, loss.
 
     ``turns`` has conv_id, turn, role and text, ordered by turn, then role and text.
     ``formatted`` begins with ``n_repeated`` turns that earlier windows hold.  ``loss``
     lists (start, length), in code points, of the assistant texts to train on; each
-    text is in one window's list.  A turn is never cut, so a window may pass the
-    budget by its last turn.  NULL roles and texts are empty; repeated rows are turns.
+    text is in one window's list.  A turn is never cut: only a turn that doesn't fit
+    beside the system turn, or a system turn above three quarters of the budget, makes
+    a window pass the budget.  NULL roles and texts are empty; repeated rows are turns.
+    An empty table gives no windows.
     """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    tokens = F.regexp_count(_written(role, text), F.lit(TOKEN))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens"))
     rows = rows.withColumn("place", F.row_number().over(ordered))
     in_order = Window.partitionBy("conv_id").orderBy("place")
-    tokens = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
-    before = F.coalesce(F.sum(tokens).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rows = rows.withColumn("window", F.floor(before / budget))
     system = (F.col("place") == 1) & (F.col("role") == "system")
+    head = F.when(F.first("role").over(in_order) == "system", F.first("tokens").over(in_order)).otherwise(0)
+    end = F.sum(F.when(system, 0).otherwise(F.col("tokens"))).over(in_order)
+    rows = rows.withColumn("room", budget - _END - head).withColumn("end", end)
+    begin = F.when(system, 0).otherwise(F.col("end") - F.col("tokens"))
+    step = F.greatest("room", F.lit(budget // 4))
+    cell = F.floor(begin / step)
+    # Even numbers are the windows between two multiples of the step, odd ones those of turns across one.
+    across = F.col("end") > (cell + 1) * step
+    rows = rows.withColumn("begin", begin).withColumn("window", 2 * cell + across.cast("int"))
+    # The system turn opens the first window that holds another turn.
+    first = F.coalesce(F.lead("window").over(in_order), "window")
+    rows = rows.withColumn("window", F.when(system, first).otherwise(F.col("window")))
+    rows = rows.withColumn("until", F.max("end").over(Window.partitionBy("conv_id", "window")))
 
     def repeats(k: int) -> Column:
-        """The window that begins k turns later, if one does."""
+        """The window that begins k turns later, if one does and has room from this turn on."""
         window, previous = F.lead("window", k).over(in_order), F.lead("window", k - 1).over(in_order)
-        return F.when(~system & (window > previous), window)
+        fits = F.lead("until", k).over(in_order) - F.col("begin") <= F.col("room")
+        return F.when(~system & (window > previous) & fits, window)
 
     rows = rows.withColumn("later", F.array_compact(F.array(*map(repeats, range(1, history + 1)))))
     heads = rows.filter(system).select("conv_id", "place", "role", "text", F.col("window").alias("own"))
@@ -60,8 +89,7 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
             heads.join(others, "conv_id").filter("window != own").drop("own").withColumn("repeated", F.lit(True))
         )
     )
-    head = F.concat(F.lit("<s>"), escaped(F.col("role")), F.lit("[INST]"))
-    parts = parts.select("conv_id", "window", "place", "repeated", "role", head.alias("head"), escaped(F.col("text")).alias("body"))
+    parts = parts.select("conv_id", "window", "place", "repeated", "role", _head(F.col("role")).alias("head"), escaped(F.col("text")).alias("body"))
     parts = parts.withColumn("piece", F.concat("head", "body", F.lit("[/INST]")))
     so_far = Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("piece")).over(so_far), F.lit(0)) + F.length("head")
