@@ -128,6 +128,23 @@ def test_leaks_bear_changed_words(spark, docs):
     assert {(r.doc_id, r.item_id, r.n_items) for r in found} == {(2, 7, 2), (3, 7, 2)}
 
 
+def test_short_items_and_common_phrases(spark):
+    """Short questions are found whole; a phrase of many items gives a text one row."""
+    rng = random.Random(21)
+    short, phrase = [made_text(rng, n) for n in (7, 8, 12)], made_text(rng, 15)
+    changed = " ".join(["other", *short[2].split()[1:]])
+    texts = [f"{made_text(rng, 9)} {t} {made_text(rng, 9)}" for t in (*short, changed, phrase, phrase)] + [short[1]]
+    items = [*enumerate(short), *((10 + i, f"{made_text(rng, 20)} {phrase} {made_text(rng, 20)}") for i in range(30))]
+    found = decontamination.leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    ).collect()
+    got = {(r.doc_id, r.item_id, r.n_items, r.first_word, r.n_words) for r in found}
+    # With two changed words allowed, the phrase reaches two words further on either side.
+    assert got == {(1, 1, 1, 9, 8), (2, 2, 1, 9, 12), (4, 10, 30, 7, 19), (5, 10, 30, 7, 19), (6, 1, 1, 0, 8)}
+    assert len(found) == 5 and all(r.agreement == 1 for r in found)
+
+
 def test_leaks_with_any_two_changed_words(spark):
     rng = random.Random(11)
     item = made_text(rng, 40).split()
@@ -163,6 +180,19 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mix_documents(docs).count() == docs.count()
 
 
+def test_mix_of_small_sources(spark):
+    """Sources below the size of a block give what is due, and slots are never broadcast."""
+    rng = random.Random(22)
+    rows = [(i, made_text(rng, n), f"s{i:02}") for i, n in enumerate([22, 1, 60, 127, 128, 129, 5, 900, 3000])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for r in mixing.mix_documents(docs).collect():
+        assert abs(r.taken - r.target) < (1 if r.size <= mixing.BLOCK else mixing.BLOCK) and r.taken <= 3 * r.size
+    spans = mixing.mixed_spans(docs)[0]
+    spans.collect()
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan.split("== Initial Plan ==")[0]
+
+
 def test_block_order_is_a_permutation(spark):
     from pyspark.sql import functions as F
 
@@ -217,6 +247,42 @@ def test_edited_counts_equal_fresh_counts():
         assert token_counts.TokenTree(text, count, piece=20).edit(edits) == count("".join(new) + text[at:])
 
 
+def changed(text, edits):
+    parts, at = [], 0
+    for a, b, put in edits:
+        parts += (text[at:a], put)
+        at = b
+    return "".join(parts) + text[at:]
+
+
+def test_counts_after_many_rounds_of_edits():
+    count = token_counts.counter({bytes([i]): i for i in range(256)} | {b"ab": 256, b" a": 257, b"abab": 258, b"  ": 259})
+    rng = random.Random(16)
+    for _ in range(40):
+        text = " ".join("".join(rng.choices("ab  .\u00e91", k=rng.randint(1, 9))) for _ in range(rng.randint(0, 200)))
+        tree = token_counts.TokenTree(text, count, piece=20)
+        for _ in range(12):
+            marks = sorted(rng.sample(range(len(text) + 1), min(len(text) + 1, 2 * rng.randint(0, 4)) // 2 * 2))
+            edits = [(a, b, rng.choice(["", " ", "x y", ".", "ab ab " * 20])) for a, b in zip(marks[::2], marks[1::2])]
+            text = changed(text, edits)
+            assert tree.edit(edits) == count(text) and tree.text == text
+            pieces = [text[a:b] for a, b in zip(tree.cuts, tree.cuts[1:])]
+            assert "".join(pieces) == text and sum(map(count, pieces)) == tree.total
+
+
+def test_masked_texts_are_counted_afresh(spark):
+    """Made-up addresses and numbers, and a made-up vocabulary of single bytes and a few pairs."""
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256, b" a": 257}
+    texts = [None, "", "ab ab", "write to ab.c@example.org or 1234567890123456 " * 40, "x" * 5000 + " ab@example.org"]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens long")
+    got = {r.doc_id: r for r in token_counts.edited_counts(docs, ranks).collect()}
+    count = token_counts.counter(ranks)
+    for i, text in enumerate(texts):
+        edits = token_counts.personal_data(text or "")
+        assert (got[i].n_tokens, got[i].n_edits) == (count(text or ""), len(edits))
+        assert got[i].n_tokens_edited == count(changed(text or "", edits))
+
+
 def test_url_rules_and_words(spark):
     costs = {w: 5.0 for w in ("best", "casino", "win", "news", "daily")}
     assert url_filter.split_words("bestcasinowin", costs) == ["best", "casino", "win"]
@@ -263,6 +329,23 @@ def test_chats_read_back(spark):
     assert got[99].n_turns == 1
 
 
+def test_chat_windows_keep_to_the_budget(spark):
+    """Made-up chats: only a turn that doesn't fit beside the system turn passes the budget."""
+    import re
+
+    rng = random.Random(23)
+    rows = [
+        (c, t, "system" if t == 0 and c % 2 else rng.choice(["user", "assistant"]), "w " * rng.choice([0, 3, 30, 60, 90, 600 if c > 5 else 9]))
+        for c in range(12) for t in range(30)
+    ]
+    windows = chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sum(r.n_repeated > 1 for r in windows) > 20
+    for r in windows:
+        turns = re.findall(r"<s>(.*?)\[INST\]", r.formatted)
+        fresh = len(turns) - r.n_repeated - (r.n_repeated == 0 and turns[0] == "system")
+        assert fresh and (len(re.findall(r"\w+|[^\s\w]", r.formatted)) <= 512 or (fresh == 1 and len(turns) <= 2))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (exact_dedup.exact_groups, near_dedup.near_groups, repeats.without_repeats, mixing.mix_documents, licenses.notices):
