@@ -53,14 +53,15 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
     An empty table gives no windows.
     """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     tokens = F.regexp_count(_written(role, text), F.lit(TOKEN))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens"))
+    ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("place", F.row_number().over(ordered))
-    in_order = Window.partitionBy("conv_id").orderBy("place")
     system = (F.col("place") == 1) & (F.col("role") == "system")
-    head = F.when(F.first("role").over(in_order) == "system", F.first("tokens").over(in_order)).otherwise(0)
-    end = F.sum(F.when(system, 0).otherwise(F.col("tokens"))).over(in_order)
+    led = F.first("role").over(so_far) == "system"
+    head = F.when(led, F.first("tokens").over(so_far)).otherwise(0)
+    end = F.sum(F.when(system, 0).otherwise(F.col("tokens"))).over(so_far)
     rows = rows.withColumn("room", budget - _END - head).withColumn("end", end)
     begin = F.when(system, 0).otherwise(F.col("end") - F.col("tokens"))
     step = F.greatest("room", F.lit(budget // 4))
@@ -69,30 +70,37 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
     across = F.col("end") > (cell + 1) * step
     rows = rows.withColumn("begin", begin).withColumn("window", 2 * cell + across.cast("int"))
     # The system turn opens the first window that holds another turn.
-    first = F.coalesce(F.lead("window").over(in_order), "window")
+    first = F.coalesce(F.lead("window").over(ordered), "window")
     rows = rows.withColumn("window", F.when(system, first).otherwise(F.col("window")))
+    # Other windows get it with their first new turn.
+    again = led & (F.lag("window").over(ordered) != F.col("window"))
+    rows = rows.withColumn("system", F.when(again, F.first("text").over(so_far)))
     rows = rows.withColumn("until", F.max("end").over(Window.partitionBy("conv_id", "window")))
+    in_order = Window.partitionBy("conv_id").orderBy("place")
+
+    def part(window: Column, repeated: bool, is_system: bool = False) -> Column:
+        return F.struct(window.alias("window"), F.lit(repeated).alias("repeated"), F.lit(is_system).alias("is_system"))
 
     def repeats(k: int) -> Column:
         """The window that begins k turns later, if one does and has room from this turn on."""
         window, previous = F.lead("window", k).over(in_order), F.lead("window", k - 1).over(in_order)
         fits = F.lead("until", k).over(in_order) - F.col("begin") <= F.col("room")
-        return F.when(~system & (window > previous) & fits, window)
-
-    rows = rows.withColumn("later", F.array_compact(F.array(*map(repeats, range(1, history + 1)))))
-    heads = rows.filter(system).select("conv_id", "place", "role", "text", F.col("window").alias("own"))
-    others = rows.select("conv_id", "window").distinct()
-    parts = (
-        rows.select("conv_id", "place", "role", "text", "window", F.lit(False).alias("repeated"))
-        .unionByName(rows.select("conv_id", "place", "role", "text", F.explode("later").alias("window"), F.lit(True).alias("repeated")))
-        .unionByName(
-            heads.join(others, "conv_id").filter("window != own").drop("own").withColumn("repeated", F.lit(True))
-        )
+        return F.when(~system & (window > previous) & fits, part(window, True))
+
+    own = F.col("window")
+    uses = F.array(part(own, False), F.when(F.col("system").isNotNull(), part(own, True, True)), *map(repeats, range(1, history + 1)))
+    parts = rows.withColumn("uses", F.array_compact(uses)).withColumn("use", F.explode("uses"))
+    is_system = F.col("use.is_system")
+    parts = parts.select(
+        "conv_id", "use.window", "use.repeated",
+        F.when(is_system, 1).otherwise(F.col("place")).alias("place"),
+        F.when(is_system, "system").otherwise(F.col("role")).alias("role"),
+        F.when(is_system, F.col("system")).otherwise(F.col("text")).alias("text"),
     )
     parts = parts.select("conv_id", "window", "place", "repeated", "role", _head(F.col("role")).alias("head"), escaped(F.col("text")).alias("body"))
     parts = parts.withColumn("piece", F.concat("head", "body", F.lit("[/INST]")))
-    so_far = Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum(F.length("piece")).over(so_far), F.lit(0)) + F.length("head")
+    earlier = Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("piece")).over(earlier), F.lit(0)) + F.length("head")
     span = F.struct(start.alias("start"), F.length("body").cast("long").alias("length"))
     trained = (F.col("role") == "assistant") & ~F.col("repeated")
     parts = parts.select("conv_id", "window", "place", "piece", "repeated", F.when(trained, span).alias("span"))
