@@ -10,10 +10,6 @@ from panelsmith.plans import inputs
 LOOKBACK = 60
 
 
-def window_rows(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
-    return windows.window_rows(inputs.usable(spark, data_dir), inputs.market(spark, data_dir), lookback)
-
-
 def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliding.complete_windows(inputs.usable(spark, data_dir), LOOKBACK)
 
@@ -27,7 +23,7 @@ def market_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_sample_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.in_sample_residuals_from_rows(window_rows(spark, data_dir))
+    return sliding.in_sample_residuals(inputs.usable(spark, data_dir), inputs.market(spark, data_dir), LOOKBACK)
 
 
 def out_of_sample_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.operators import sliding, windows
-from panelsmith.plans import inputs
+from panelsmith.plans import inputs, residuals
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
@@ -44,3 +44,20 @@ def test_block_windows_equal_fan_out(spark, data_root, folder):
     assert set(got) == set(want)
     for k, v in want.items():
         assert (v is None and got[k] is None) or abs(v - got[k]) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_in_sample_residuals_shuffle_no_window_rows(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    panel, market = inputs.usable(spark, d), inputs.market(spark, d)
+    want = windows.in_sample_residuals_from_rows(windows.window_rows(panel, market, 60))
+    want = {(r.as_of, r.date, r.ticker): r.residual for r in want.collect()}
+    found = residuals.in_sample_residuals(spark, d)
+    rows = found.collect()
+    got = {(r.as_of, r.date, r.ticker): r.residual for r in rows}
+    assert len(got) == len(rows) and set(got) == set(want)
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or abs(v - got[k]) < 1e-9
+    # Once the windows are unfolded, nothing is shuffled any more.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Generate explode(slice(_days" in plan.split("Window")[0]
