@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.operators import windows
-from panelsmith.operators.calendar import trading_calendar
+from panelsmith.operators import sliding, windows
+from panelsmith.operators.calendar import trading_calendar, window_map
 from panelsmith.plans import store
 from panelsmith.sources import tables
 from panelsmith.sources.market import market_returns
@@ -102,6 +102,15 @@ def affected_as_of(calendar: DataFrame, batch_dates: DataFrame, lookback: int =
     return asof.join(reach, "as_of", "left_semi")
 
 
+def residuals_of(panel: DataFrame, market: DataFrame, calendar: DataFrame, as_of_dates: DataFrame) -> DataFrame:
+    """(date, ticker, residual_return, raw_return) of the given as-of dates, from the panel's
+    rows in their windows only."""
+    days = window_map(calendar, LOOKBACK).join(as_of_dates, "as_of", "left_semi").select("date").distinct()
+    within = panel.join(F.broadcast(days), "date", "left_semi")
+    model = sliding.sliding_market_model(within, market, LOOKBACK, calendar)
+    return windows.residuals_from_model(model.join(F.broadcast(as_of_dates), "as_of", "left_semi"))
+
+
 def incremental_residuals(spark: SparkSession, stream: DataFrame, tickers: DataFrame, market: DataFrame,
                           table: str, residual_table: str, checkpoint: str) -> DataFrame:
     """Keep the out-of-sample residual panel current: each micro-batch is
@@ -122,8 +131,7 @@ def incremental_residuals(spark: SparkSession, stream: DataFrame, tickers: DataF
         todo_dir = store.job_folder(spark, "as_of_todo")
         todo.write.mode("overwrite").parquet(todo_dir)
         todo = spark.read.parquet(todo_dir)
-        rows = windows.window_rows(panel, market, LOOKBACK, calendar=cal, as_of_dates=todo)
-        fresh = windows.out_of_sample_residuals(None, None, rows=rows).withColumn("year", F.year("date"))
+        fresh = residuals_of(panel, market, cal, todo).withColumn("year", F.year("date"))
         _replace_dates(spark, residual_table, fresh, todo, eligible)
 
     _run(stream, handle, checkpoint)

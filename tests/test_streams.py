@@ -4,8 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from panelsmith.operators import windows
+from panelsmith.operators.calendar import trading_calendar
+from panelsmith.plans import inputs
 from panelsmith.sources.schemas import PRICES
 from panelsmith.streaming import feeds, upsert
 
@@ -84,3 +88,15 @@ def test_restatement_report(spark):
     tot = rep.agg(F.sum("delivered"), F.sum("restated"), F.sum("late")).first()
     # Late: the AAA restatements (7 and 10 days) and the BBB first delivery (34 days).
     assert tuple(tot) == (7, 3, 3)
+
+
+def test_residuals_of_some_dates_equal_those_of_all(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    panel, market = inputs.usable(spark, d), inputs.market(spark, d)
+    calendar = trading_calendar(panel)
+    some = calendar.filter("position in (60, 61, 130, 200)").select(F.col("date").alias("as_of"))
+    want = windows.out_of_sample_residuals(panel, market).join(some.withColumnRenamed("as_of", "date"), "date")
+    want = {(r.date, r.ticker): (r.residual_return, r.raw_return) for r in want.collect()}
+    got = {(r.date, r.ticker): (r.residual_return, r.raw_return) for r in feeds.residuals_of(panel, market, calendar, some).collect()}
+    assert want and set(got) == set(want)
+    assert all(got[k] == pytest.approx(v, abs=1e-9) for k, v in want.items())
