@@ -72,9 +72,10 @@ def elastic_net_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pca_columns(scored: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One column per component; a fold with fewer components than another has 0 in the rest."""
     width = scored.agg(F.max(F.size("scores"))).first()[0] or 0
     cols = [f"pc_{i}" for i in range(width)]
-    return scored.select("*", *[F.col("scores")[i].alias(c) for i, c in enumerate(cols)]), cols
+    return scored.select("*", *[F.coalesce(F.get("scores", F.lit(i)), F.lit(0.0)).alias(c) for i, c in enumerate(cols)]), cols
 
 
 def elastic_net_pca_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
