@@ -19,9 +19,8 @@ from panelsmith.sources import tables
 
 
 def _universe_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = inputs.curated(spark, data_dir)
-    return daily_returns(cur).join(
-        cur.filter(F.coalesce(F.col("in_universe"), F.lit(False))).select("ticker", "date"), ["ticker", "date"])
+    returns = daily_returns(inputs.closes(spark, data_dir), "in_universe")
+    return returns.filter(F.coalesce(F.col("in_universe"), F.lit(False))).drop("in_universe")
 
 
 def series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,11 @@ def test_macd_per_cluster(spark, sf001, frames):
     got = jobs.macd(spark, sf001).toPandas()
     cols = ["feature_MACD_short", "feature_MACD_medium", "feature_MACD_long"]
     _cmp(got, lv[["date", "cluster", *cols]], cols, tol=1e-6)
+
+
+def test_cluster_series_read_only_closes(spark, sf0001):
+    from panelsmith.plans import features
+
+    plan = features.series(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "close" in plan and "marketcap" not in plan
+    assert plan.count("prices.parquet") == 1
