@@ -117,3 +117,18 @@ def test_optics_search_finds_groups_of_different_density():
     assert len(set(common)) == 3 and -1 not in common and score > 0.6
     assert all((labels[20 * g : 20 * g + 20] == common[g]).mean() >= 0.8 for g in range(3))
     assert set(labels[60:]) == {-1}
+
+
+def _made_up_series(n: int) -> np.ndarray:
+    """Invented returns of ``n`` tickers in 11 sectors over 58 days, one of them constant."""
+    rng = np.random.default_rng(1)
+    x = 0.5 * rng.normal(size=(58, 11))[:, rng.integers(0, 11, n)] + rng.normal(size=(58, n))
+    x[:, 5] = 1.0
+    return x
+
+
+def test_eigenvalues_and_vectors_come_from_the_shorter_side():
+    x = np.delete(_made_up_series(200), 5, axis=1)
+    want, vectors = kernels.sorted_eigen(kernels.correlation(x)[0])
+    got, found = kernels.correlation_eigen(x)
+    assert len(got) < 58 and np.allclose(got, want[: len(got)]) and np.allclose(found[:, :20], vectors[:, :20])
