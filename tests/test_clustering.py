@@ -1,8 +1,11 @@
 """Signed clustering recovers planted groups; spectra and silhouettes match
 direct NumPy computations."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pytest
 
 from panelsmith.operators import clustering, correlation, kernels, window_fns
 
@@ -127,6 +130,25 @@ def _made_up_series(n: int) -> np.ndarray:
     return x
 
 
+@pytest.mark.parametrize("symmetric", [False, True])
+def test_many_series_are_clustered_as_by_their_matrix(monkeypatch, symmetric):
+    x = _made_up_series(400)
+    want = kernels.sponge(kernels.correlation(x)[0], 12, symmetric=symmetric)
+    monkeypatch.setattr(kernels, "DENSE", 10)
+    monkeypatch.setattr(kernels, "TILE", 150)
+    got = kernels.sponge_of_series(x, 12, symmetric=symmetric)
+    assert ((got[:, None] == got) == (want[:, None] == want)).mean() > 0.98
+
+
+def test_clusters_of_many_series_need_no_square_memory():
+    x = _made_up_series(3_000)
+    tracemalloc.start()
+    kernels.sponge_of_series(x, 12)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * 3_000**2  # less than one matrix of all pairs
+
+
 def test_eigenvalues_and_vectors_come_from_the_shorter_side():
     x = np.delete(_made_up_series(200), 5, axis=1)
     want, vectors = kernels.sorted_eigen(kernels.correlation(x)[0])
