@@ -154,3 +154,13 @@ def test_eigenvalues_and_vectors_come_from_the_shorter_side():
     want, vectors = kernels.sorted_eigen(kernels.correlation(x)[0])
     got, found = kernels.correlation_eigen(x)
     assert len(got) < 58 and np.allclose(got, want[: len(got)]) and np.allclose(found[:, :20], vectors[:, :20])
+
+
+def test_pair_sums_by_tiles(monkeypatch):
+    monkeypatch.setattr(kernels, "TILE", 7)
+    x, y = _made_up_series(40), _made_up_series(40)[::-1] ** 3
+    at = np.triu_indices(40, 1)
+    a, b = (kernels.correlation(m)[0][at] for m in (x, y))
+    known = ~np.isnan(a)
+    a, b = a[known], b[known]
+    assert np.allclose(kernels.pair_sums(x, y), [len(a), a.sum(), b.sum(), (a < 0).sum(), (b < 0).sum()])
