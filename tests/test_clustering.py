@@ -164,3 +164,13 @@ def test_pair_sums_by_tiles(monkeypatch):
     known = ~np.isnan(a)
     a, b = a[known], b[known]
     assert np.allclose(kernels.pair_sums(x, y), [len(a), a.sum(), b.sum(), (a < 0).sum(), (b < 0).sum()])
+
+
+def test_correlation_pairs_by_ticker_blocks(spark):
+    x = _made_up_series(30)
+    rows = [(1, d, f"T{j:02}", float(x[d, j])) for d in range(58) for j in range(30)]
+    resid = spark.createDataFrame(rows, "w int, date int, ticker string, residual double")
+    for diagonal in (False, True):
+        one, many = (sorted((r.source, r.target, str(r.corr and round(r.corr, 9))) for r in correlation.correlation_pairs(
+            resid, ["w"], diagonal=diagonal, tickers=n).collect()) for n in (30, 3 * correlation.SIZE))
+        assert one == many and len(one) == (465 if diagonal else 435)
