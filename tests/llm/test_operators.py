@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from panelsmith.llm import decontamination, exact_dedup, language_id, licenses, mixing, near_dedup, repeats
 from panelsmith.llm import token_counts, url_filter
 from panelsmith.llm.chat_windows import chat_windows, window_digests
+from panelsmith.llm.tables import SHUFFLE_CLEANUP, store
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept boolean, size int"
 
@@ -62,6 +64,22 @@ def check_repeats(docs, texts):
         assert (bytes(got[i].kept), got[i].n_removed, got[i].n_spans, got[i].n_bytes) == (kept, removed, runs, len(b))
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {path for path in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in path}
+
+    before = shuffled()
+    rows = store(spark.range(1000).repartition(3).groupBy("id").count(), "counts")
+    for _ in range(50):  # files are removed in the background
+        left = shuffled() - before
+        if left:
+            time.sleep(0.1)
+    assert not left and rows.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
 def test_repeats_match_brute_force(docs, texts):
     check_repeats(docs, texts)
 
