@@ -31,6 +31,8 @@ PLAIN = 32
 SMALL = 12
 #: 16 MiB for the filter of cells that occur twice, whatever their number.
 SHARED_BITS = 1 << 27
+#: Bits that tell how far two sets are apart at least.
+PARITY = 1024
 
 
 class _Numbers(dict):
@@ -109,10 +111,18 @@ def _sketched(similar: int) -> Callable:
     return over
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """``PARITY`` bits, each set when an odd number of ``elements`` falls on it.  Two sets
+    differ in at least as many elements as bits."""
+    places = (_mixed(elements) % np.uint64(PARITY)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=PARITY) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     numbers = _Numbers()
     for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(t, numbers).view(np.int64) for t in batch["text"]]})
+        sets = [shingle_set(t, numbers) for t in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.view(np.int64) for s in sets], "parity": [parity(s) for s in sets]})
 
 
 def _kept_cells(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -148,7 +158,8 @@ def _far_pairs(large: DataFrame, met: DataFrame, labels: DataFrame, sets: DataFr
 
     Two texts differ at least in the shingles that only one text has, and in as many of the
     head's as one of them lacks more than the other.  Copies of one text with separate
-    edits differ too much by these counts alone, so hardly a pair of them is left.
+    edits mostly differ too much by these counts alone, and the others by their parity bits,
+    so hardly a pair is left that isn't similar.
     """
     named = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     main = named.filter("node = head").select("head", F.col("label").alias("main"))
@@ -162,10 +173,12 @@ def _far_pairs(large: DataFrame, met: DataFrame, labels: DataFrame, sets: DataFr
     to_head = met.select(F.col("a").alias("head"), F.col("b").alias("node"), "common").unionByName(
         met.filter("a < b").select(F.col("b").alias("head"), F.col("a").alias("node"), "common"))
     named = named.join(own, "node", "left").join(to_head, ["head", "node"]).withColumn("own", F.coalesce("own", F.lit(0)))
-    named = store(named, "large-counts")
-    rest = named.filter("label != main").select("head", *(F.col(c).alias(f"{c}_b") for c in ("node", "label", "size", "own", "common")))
-    differ = F.col("own") + F.col("own_b") + F.abs(F.col("common") - F.col("common_b"))
-    near = differ * (100 + similar) <= (F.col("size") + F.col("size_b")) * (100 - similar)
+    named = store(named.join(sets.select(F.col("doc_id").alias("node"), "parity"), "node"), "large-counts")
+    rest = named.filter("label != main").select("head", *(F.col(c).alias(f"{c}_b") for c in ("node", "label", "size", "own", "common", "parity")))
+    counted = F.col("own") + F.col("own_b") + F.abs(F.col("common") - F.col("common_b"))
+    bits = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY // 64))
+    most = (F.col("size") + F.col("size_b")) * (100 - similar)
+    near = (counted * (100 + similar) <= most) & (bits * (100 + similar) <= most)
     far = rest.join(named, (rest["head"] == named["head"]) & (F.col("label") != F.col("label_b")) & near)
     return far.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
@@ -201,7 +214,7 @@ def similar_texts(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     pairs = pairs.unionByName(star).distinct()
     pairs = store(pairs, "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = store(only_ids(docs, ends).mapInPandas(_listed, "doc_id long, shingles array<long>"), "sets")
+    sets = store(only_ids(docs, ends).mapInPandas(_listed, "doc_id long, shingles array<long>, parity array<long>"), "sets")
     met = store(_verified(pairs, sets), "met")
     enough = F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * similar
     links = met.filter(enough & (F.col("a") < F.col("b"))).select("a", "b")

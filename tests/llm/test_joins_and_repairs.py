@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+from panelsmith.llm import jaccard_join
 from panelsmith.llm.jaccard_join import similar_texts
 from panelsmith.llm.spelling import near_words, one_letter_apart, spelling_forms
 from panelsmith.llm.turn_repair import lightest_repair, repair_turns
@@ -52,6 +53,19 @@ def linked(sets):
     return {i: find(i) for i in sets}
 
 
+def test_texts_with_edits_in_different_places_are_no_candidates(spark):
+    # Each text lacks another quarter of the head's 100 shingles and has none of its own.
+    whole = np.arange(100, dtype=np.uint64)
+    texts = {0: whole} | {k + 1: np.delete(whole, slice(25 * k, 25 * k + 25)) for k in range(4)} | {5: whole[24:]}
+    rows = [(i, s.astype(int).tolist(), jaccard_join.parity(s).tolist()) for i, s in texts.items()]
+    sets = spark.createDataFrame(rows, "doc_id long, shingles array<long>, parity array<long>")
+    large = spark.createDataFrame([(0, i, len(s)) for i, s in texts.items()], "head long, node long, size long")
+    met = spark.createDataFrame([(0, i, len(s), 100 + len(s)) for i, s in texts.items()], "a long, b long, common int, sizes int")
+    labels = spark.createDataFrame([], "node long, label long")
+    pairs = jaccard_join._far_pairs(large, met, labels, sets, 80)
+    assert {(r.a, r.b) for r in pairs.collect() if r.a} == {(1, 5)}
+
+
 def test_similar_texts_equal_brute_force(spark):
     rng = random.Random(3)
     texts = {0: None, 1: "", 2: " \t\n", 3: "One two", 4: "one  TWO", 5: "two one", 6: "É a b c d", 7: "é a b c d"}
