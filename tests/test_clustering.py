@@ -65,6 +65,17 @@ def test_correlation_pairs_match_numpy(spark):
             assert abs(v - want.loc[s, t]) < 1e-12
 
 
+def test_silhouette_holds_few_distances_at_once():
+    points = np.random.default_rng(5).normal(size=(2_000, 8))
+    groups = np.arange(2_000) % 7
+    want = kernels.silhouette(points, groups, kernels.pairwise_distances(points))
+    tracemalloc.start()
+    got = kernels.silhouette(points, groups)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert abs(got - want) < 1e-12 and peak < len(points) ** 2 * 8
+
+
 def test_spectrum_counts_and_silhouette():
     x, truth = _planted()
     names = np.array([f"T{j:02d}" for j in range(x.shape[1])], dtype=object)
