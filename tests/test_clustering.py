@@ -1,13 +1,14 @@
 """Signed clustering recovers planted groups; spectra and silhouettes match
 direct NumPy computations."""
 
+import datetime
 import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from panelsmith.operators import clustering, correlation, kernels, window_fns
+from panelsmith.operators import blocks, clustering, correlation, kernels, window_fns
 
 
 def _planted(n_groups=4, per=6, t=80, seed=5):
@@ -76,6 +77,14 @@ def test_silhouette_holds_few_distances_at_once():
     assert abs(got - want) < 1e-12 and peak < len(points) ** 2 * 8
 
 
+def test_returns_matrix_takes_the_first_known_value():
+    days = [datetime.date(2024, 1, d) for d in (3, 2, 2, 2, 3)]
+    rows = pd.DataFrame({"date": days, "ticker": list("BAABA"), "y": [1.0, np.nan, 2.0, 3.0, np.nan]})
+    dates, tickers, y = blocks.returns_matrix(pd.concat([rows, rows.assign(y=9.0).iloc[:1]]))
+    assert list(dates) == [days[1], days[0]] and list(tickers) == ["B", "A"]
+    np.testing.assert_array_equal(y, [[3.0, 2.0], [1.0, np.nan]])
+
+
 def test_spectrum_counts_and_silhouette():
     x, truth = _planted()
     names = np.array([f"T{j:02d}" for j in range(x.shape[1])], dtype=object)
