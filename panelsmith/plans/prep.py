@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from panelsmith.functions import valid_price
 from panelsmith.operators import panel_tools, returns
 from panelsmith.operators.calendar import business_day_starts, trading_calendar as _calendar
 from panelsmith.plans import inputs, store
+from panelsmith.session import side_by_side
 from panelsmith.sources import tables
 from panelsmith.sources.prices import known_tickers, split_feed
 
@@ -74,22 +77,24 @@ def wide_export(panel: DataFrame, width: int = panel_tools.BLOCK_COLUMNS) -> Dat
 
     The table is formed and stored in blocks of ``width`` columns, each from its own part of the
     rows, so no aggregation holds more columns than that; only the tickers' names, which the
-    result's schema needs, reach the driver.
+    result's schema needs, reach the driver.  A block has too few rows to keep a cluster busy, so
+    several are formed at once.  ``panel`` is computed once.
     """
     spark = panel.sparkSession
     out = store.job_folder(spark, "wide_panel")
+    panel = store.checkpointed(
+        panel.select("date", "ticker", F.when(valid_price("close"), F.col("close")).alias("value")), "wide_cells")
     names = [r["ticker"] for r in panel.select("ticker").distinct().collect()]
     if not names:
         return panel.select("date").distinct()
     blocks = panel_tools.column_blocks(names, width)
-    cells = panel.select("date", "ticker", F.when(valid_price("close"), F.col("close")).alias("value"),
-                         panel_tools.block_of("ticker", blocks))
+    cells = panel.select("*", panel_tools.block_of("ticker", blocks))
     store.write_partitioned(cells, f"{out}/cells", ["block"])
     cells = spark.read.schema(cells.schema).parquet(f"{out}/cells")
+    parts = [panel_tools.pivot_block(cells.filter(F.col("block") == number), names) for number, names in enumerate(blocks)]
+    side_by_side(spark, [partial(part.write.parquet, f"{out}/columns-{number}") for number, part in enumerate(parts)])
     wide = cells.select("date").distinct()
-    for number, names in enumerate(blocks):
-        part = panel_tools.pivot_block(cells.filter(F.col("block") == number), names)
-        part.write.parquet(f"{out}/columns-{number}")
+    for number, part in enumerate(parts):
         wide = wide.join(spark.read.schema(part.schema).parquet(f"{out}/columns-{number}"), "date", "left")
     return wide
 

@@ -24,3 +24,16 @@ def test_wide_panel_holds_every_close(spark, sf0001):
     want = inputs.curated(spark, sf0001).filter("close > 0").select("date", "ticker", "close")
     assert names == sorted(names) and len(names) > 1
     assert {tuple(r) for r in long.collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_panel_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(50).selectExpr("DATE'2024-01-02' AS date", "concat('T', id) AS ticker", "id + 1.0D AS close")
+    wide = prep.wide_export(rows.mapInPandas(counted, rows.schema), width=20)
+    assert sum(wide.first()[1:]) == sum(range(1, 51)) and seen.value == 50
