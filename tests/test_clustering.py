@@ -142,6 +142,24 @@ def test_optics_search_finds_groups_of_different_density():
     assert set(labels[60:]) == {-1}
 
 
+def test_optics_search_sorts_distances_once(monkeypatch):
+    pts = np.random.default_rng(7).normal(size=(300, 3)).round(1)
+    d, sorts, whole = kernels.all_distances(pts), [], kernels.nearest_distances
+    assert np.allclose(d, np.sqrt(((pts[:, None] - pts) ** 2).sum(axis=2)))
+    for least, eps in ((2, 0.3), (9, 1.0)):
+        alone, shared = kernels.optics_order(d, least, eps), kernels.optics_order(d, least, eps, whole(d, 9))
+        assert all((a == b).all() for a, b in zip(alone, shared))
+        # Each point was reached within eps from one visited before it, at its core distance or more.
+        order, reach, source = alone
+        place, core = np.argsort(order), np.sort(d, axis=1)[:, least - 1]
+        got = np.flatnonzero(source >= 0)
+        assert (place[source[got]] < place[got]).all() and (d[source[got], got] <= eps).all() and (core[source[got]] <= eps).all()
+        assert (reach[got] == np.maximum(core[source[got]], d[source[got], got])).all() and np.isinf(reach[source < 0]).all()
+    monkeypatch.setattr(kernels, "nearest_distances", lambda *args: sorts.append(1) or whole(*args))
+    kernels.optics_search(pts)
+    assert len(sorts) == 1
+
+
 def _made_up_series(n: int) -> np.ndarray:
     """Invented returns of ``n`` tickers in 11 sectors over 58 days, one of them constant."""
     rng = np.random.default_rng(1)
