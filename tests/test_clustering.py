@@ -160,6 +160,16 @@ def test_optics_search_sorts_distances_once(monkeypatch):
     assert len(sorts) == 1
 
 
+def test_optics_search_tries_one_radius_beyond_all_distances(monkeypatch):
+    pts, tried, labels = np.random.default_rng(8).normal(size=(40, 2)), [], kernels.optics_labels
+    monkeypatch.setattr(kernels, "optics_labels", lambda p, ms, eps, *rest: tried.append((ms, eps)) or labels(p, ms, eps, *rest))
+    widest = kernels.all_distances(pts).max()
+    found = kernels.optics_search(pts, (3, 4), (widest / 4, widest, 2 * widest, 3 * widest))
+    assert tried[:4] == [(ms, eps) for ms in (3, 4) for eps in (widest / 4, widest)] and 2 * widest not in {eps for _, eps in tried}
+    every = [kernels.silhouette(pts, labels(pts, ms, eps)) for ms in (3, 4) for eps in (widest / 4, widest, 2 * widest)]
+    assert found[2] == pytest.approx(max(s for s in every if s is not None))
+
+
 def _made_up_series(n: int) -> np.ndarray:
     """Invented returns of ``n`` tickers in 11 sectors over 58 days, one of them constant."""
     rng = np.random.default_rng(1)
